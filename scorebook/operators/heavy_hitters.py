@@ -1,0 +1,49 @@
+"""Mergeable frequent-items summary (Misra-Gries), built per task and merged by key.
+
+Each task reads its Arrow batches once and keeps at most ``counters`` item
+counts: when a batch pushes it over, every count drops by the (counters+1)-th
+largest and non-positive ones go. A summary under-counts an item by at most
+(rows seen) / (counters + 1). Summaries are merged with a grouped sum, so the
+total error stays within N / (counters + 1) for N rows, and the shuffle carries
+at most ``counters`` rows per task whatever the data size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _summaries(keys: list[str], counters: int):
+    """The per-task summariser; self-contained so it ships to Python workers by value."""
+    def prune(counts: pd.Series) -> pd.Series:
+        if len(counts) <= counters:
+            return counts
+        cut = np.partition(counts.to_numpy(), len(counts) - counters - 1)[len(counts) - counters - 1]
+        counts = counts - cut
+        return counts[counts > 0]
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            local = batch.groupby(keys, sort=False).size()
+            merged = local if summary is None else summary.add(local, fill_value=0)
+            summary = prune(merged.astype("int64"))
+        if summary is not None and len(summary):
+            out = summary.rename("count").reset_index()
+            out.columns = [*keys, "count"]
+            yield out
+    return summarise
+
+
+def frequent_items(df: DataFrame, keys: list[str], counters: int) -> DataFrame:
+    """Items of ``keys`` with under-estimated counts (column ``count``)."""
+    schema = StructType([*[df.schema[k] for k in keys], StructField("count", LongType())])
+    partial = df.select(*keys).mapInPandas(_summaries(keys, counters), schema)
+    return partial.groupBy(*keys).agg(F.sum("count").alias("count"))
