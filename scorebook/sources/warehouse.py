@@ -63,6 +63,13 @@ class Warehouse:
             return spark.createDataFrame([], TABLES[name])
         return batches.filter(F.col(BATCH_COLUMN) == load_id).select(*TABLES[name].fieldNames())
 
+    def appended(self, spark: SparkSession, name: str, prefix: str = "") -> DataFrame:
+        """Rows appended by every load whose id starts with ``prefix`` (the base left out)."""
+        batches = self._batches(spark, name)
+        if batches is None:
+            return spark.createDataFrame([], TABLES[name])
+        return batches.filter(F.col(BATCH_COLUMN).startswith(prefix)).select(*TABLES[name].fieldNames())
+
     def write_batch(self, df: DataFrame, name: str, load_id: str) -> None:
         """Append ``df`` as batch ``load_id`` of a table, replacing an earlier try of it."""
         (df.select(*TABLES[name].fieldNames()).withColumn(BATCH_COLUMN, F.lit(load_id))
