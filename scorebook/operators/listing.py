@@ -92,7 +92,7 @@ def listing_fragments(listing: DataFrame) -> DataFrame:
     key = _json_text(F.col("bucket"))
     first_in_bucket = F.col("pos").isNull() | (F.col("pos") == 1)
     opener = F.concat(F.when(F.col("bucket_order") == 1, F.lit("")).otherwise(F.lit("],")), key, F.lit(":["))
-    body = F.coalesce(_json_text(F.col("line")), F.lit(""))
+    body = F.when(F.col("line").isNull(), F.lit("")).otherwise(_json_text(F.col("line")))
     text = F.when(first_in_bucket, F.concat(opener, body)).otherwise(F.concat(F.lit(","), body))
     lines = listing.select("season_year",
                            F.when(F.col("section") == REGULAR_SEASON, F.lit(1)).otherwise(F.lit(3)).alias("part"),
