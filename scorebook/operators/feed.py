@@ -44,6 +44,20 @@ def flatten_events(events: DataFrame, keep_notes: bool = False) -> DataFrame:
     return events.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan gave fewer splits than that.
+
+    A feed file with one large row group scans as one task; the per-row work of
+    the extract (nested access, headline fold, rules) then runs serially. Large
+    inputs already scan as many splits and are left untouched.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _seasons(seasons: Iterable[int] | None) -> list[int]:
     return sorted(set(DEFAULT_SEASONS if seasons is None else (int(y) for y in seasons)))
 
@@ -74,7 +88,7 @@ def annotate_feed(events: DataFrame, page_status: DataFrame, seasons: Iterable[i
     lo, hi = years[0], years[-1] + 1
     if page_range:
         events = events.filter(F.col("page_year").between(lo, hi))
-    flat = flatten_events(events, keep_notes=True)
+    flat = spread(flatten_events(events, keep_notes=True))
     year_num = season_number(F.col("season_year"))
     season = F.when(
         year_num.isin(years)

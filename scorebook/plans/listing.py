@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.schemas import SEASON_LISTING
 from scorebook.operators.listing import listing_fragments, season_listing, write_documents
 from scorebook.session import job_dir
 from scorebook.sources.tables import read_feed, read_page_status
@@ -17,9 +18,13 @@ def write_season_documents(listing: DataFrame, path: str) -> None:
 
 
 def _results(spark: SparkSession, root: str, seasons, era_aware: bool, job: str, out_dir: str | None):
+    """Compute the listing once into a table, then write the documents from that table."""
+    target = out_dir or job_dir(spark, job, root)
     listing = season_listing(read_feed(spark, root), read_page_status(spark, root), seasons, era_aware)
-    write_season_documents(listing, out_dir or job_dir(spark, job, root) + "/documents")
-    return listing
+    listing.write.mode("overwrite").parquet(f"{target}/listing")
+    stored = spark.read.schema(SEASON_LISTING).parquet(f"{target}/listing")
+    write_season_documents(stored, f"{target}/documents")
+    return stored
 
 
 def season_results(spark: SparkSession, root: str, seasons: Iterable[int] | None = None,

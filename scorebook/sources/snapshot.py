@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorebook.constants import UNKNOWN_WEEK
@@ -24,9 +25,10 @@ GAME_FIELDS = ["season_year", "season_type", "home_team", "away_team", "home_sco
 
 def write_snapshot_folder(games: DataFrame, path: str) -> None:
     """Write games in feed order, then the teams and seasons they name; replaces an earlier snapshot."""
-    spread = F.rand(23)
-    (games.withColumn("_tie", spread).orderBy(*FEED_ORDER, "_tie").drop("_tie")
+    games = games.persist(StorageLevel.MEMORY_AND_DISK)
+    (games.withColumn("_tie", F.rand(23)).orderBy(*FEED_ORDER, "_tie").drop("_tie")
      .write.mode("overwrite").parquet(f"{path}/games"))
+    games.unpersist()
     stored = games.sparkSession.read.parquet(f"{path}/games")
     teams = (stored.select(F.explode(F.array("home_team", "away_team")).alias("name"))
              .filter(F.col("name").isNotNull()).distinct())
