@@ -51,8 +51,9 @@ def spread(df: DataFrame) -> DataFrame:
     the extract (nested access, headline fold, rules) then runs serially. Large
     inputs already scan as many splits and are left untouched.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
