@@ -97,10 +97,12 @@ def streaming_season_results(spark: SparkSession, root: str, seasons: Iterable[i
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(rows_path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("season", "batch_id").parquet(rows_path))
         touched = batch.select(F.col("season").alias("season_year")).distinct()
+        # Rows are stored by season, so this semi join reads only the touched seasons' folders.
         stored = spark.read.parquet(rows_path).drop("batch_id")
-        affected = stored.join(touched.withColumnRenamed("season_year", "season"), "season", "left_semi")
+        affected = stored.join(F.broadcast(touched.withColumnRenamed("season_year", "season")), "season",
+                               "left_semi")
         listing = listing_ops.positioned_listing(listing_ops.listing_lines(affected), touched)
         listing = listing.persist(StorageLevel.MEMORY_AND_DISK)
         (listing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
