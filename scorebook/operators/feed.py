@@ -195,17 +195,18 @@ def drop_reasons(events: DataFrame, page_status: DataFrame, seasons: Iterable[in
 def repeated_events(events: DataFrame) -> DataFrame:
     """Events landed more than once: row and page counts, and whether all copies are equal.
 
-    Copies collapse in the map-side partial aggregate, so a hot event id does
-    not pile up in one task; equality compares the smallest and largest row.
+    Repeated ids are found with a count on the id alone (partial aggregation
+    collapses copies before the shuffle); only their rows are then compared
+    whole, by checking that the smallest and largest row are equal.
     """
+    counts = (events.groupBy("event_id")
+              .agg(F.count(F.lit(1)).alias("landed_rows"), F.count_distinct("page_year").alias("pages"))
+              .filter(F.col("landed_rows") > 1))
     whole = F.struct(*[F.col(c) for c in events.columns])
-    return (events.groupBy("event_id")
-            .agg(F.count(F.lit(1)).alias("landed_rows"),
-                 F.count_distinct("page_year").alias("pages"),
-                 F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
-            .filter(F.col("landed_rows") > 1)
-            .select("event_id", "landed_rows", "pages",
-                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+    repeated = events.join(counts.select("event_id"), "event_id", "left_semi")
+    same = (repeated.groupBy("event_id")
+            .agg(F.min(whole).eqNullSafe(F.max(whole)).alias("identical")))
+    return counts.join(same, "event_id").select("event_id", "landed_rows", "pages", "identical")
 
 
 def round_counts(games: DataFrame) -> DataFrame:
