@@ -61,8 +61,8 @@ def write_snapshot_document(games: DataFrame, teams: DataFrame, seasons: DataFra
     """Write the one-document snapshot: teams, seasons, then games in feed order.
 
     Elements are numbered with ``number_rows`` so each knows whether a comma
-    leads it; the week of a game is a number or "Unknown Week", as the reference
-    format has it.
+    leads it; the week of a game is a number, or "Unknown Week" when the feed
+    gave none, which is how snapshot documents spell it.
     """
     t = number_rows(teams.select("name"), ["name"], name="idx", start=0)
     s = number_rows(seasons.select("year", "type"), ["year", "type"], name="idx", start=0)
