@@ -36,14 +36,5 @@ ALL_STAR_WEEK_CHANGE = 2009
 DEFAULT_SEASONS = tuple(range(1946, 2025))
 DEFAULT_LISTING_SEASONS = (2022, 2023, 2024)
 
-# Default franchise aliases: a club name that was renamed, and the franchise it maps to.
-DEFAULT_ALIASES = (
-    ("San Diego Chargers", "Los Angeles Chargers"),
-    ("St Louis Rams", "Los Angeles Rams"),
-    ("Oakland Raiders", "Las Vegas Raiders"),
-    ("Washington Redskins", "Washington Commanders"),
-    ("Washington", "Washington Commanders"),
-)
-
 # A fetch of a scoreboard page succeeded when it returned this HTTP status.
 GOOD_STATUS = 200

@@ -34,4 +34,4 @@ def year_list(years: Column) -> Column:
 
 def folded(text: Column) -> Column:
     """Lower case with everything but Unicode letters and digits removed."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", "")
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]", "")

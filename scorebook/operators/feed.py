@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from scorebook.constants import DEFAULT_SEASONS, GOOD_STATUS, SEASON_TYPES
 from scorebook.functions.rounds import all_star_dropped, headline_label, round_type
-from scorebook.functions.scores import season_number
+from scorebook.functions.scores import is_digits, season_number
 
 FLAT_COLUMNS = ["event_id", "page_year", "event_pos", "season_year", "slug", "week",
                 "home_team", "away_team", "home_score", "away_score"]
@@ -40,25 +40,10 @@ def flatten_events(events: DataFrame, keep_notes: bool = False) -> DataFrame:
         home["score"].alias("home_score"), away["score"].alias("away_score"),
     ]
     if keep_notes:
-        cols.append(first["notes"].alias("notes"))
+        cols += [first["notes"].alias("notes"), F.col("date").alias("landed_date")]
     return events.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the scan gave fewer splits than that.
-
-    A feed file with one large row group scans as one task; the per-row work of
-    the extract (nested access, headline fold, rules) then runs serially. Large
-    inputs already scan as many splits and are left untouched.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _seasons(seasons: Iterable[int] | None) -> list[int]:
     return sorted(set(DEFAULT_SEASONS if seasons is None else (int(y) for y in seasons)))
 
@@ -89,7 +74,7 @@ def annotate_feed(events: DataFrame, page_status: DataFrame, seasons: Iterable[i
     lo, hi = years[0], years[-1] + 1
     if page_range:
         events = events.filter(F.col("page_year").between(lo, hi))
-    flat = spread(flatten_events(events, keep_notes=True))
+    flat = flatten_events(events, keep_notes=True)
     year_num = season_number(F.col("season_year"))
     season = F.when(
         year_num.isin(years)
@@ -123,25 +108,27 @@ def select_season_rows(events: DataFrame, page_status: DataFrame,
 
 
 def extract_games(events: DataFrame, page_status: DataFrame,
-                  seasons: Iterable[int] | None = None) -> DataFrame:
+                  seasons: Iterable[int] | None = None, with_date: bool = False) -> DataFrame:
     """Flat game records of the requested seasons (default 1946-2024).
 
     Season Y reads page Y when it was fetched, and page Y+1 when both were.
     Rows keep their season text exactly as sent, their positional sides and
     raw scores, a week and a round; the all-star game is left out. Repeated
-    landed rows stay separate games, as in the feed.
+    landed rows stay separate games, as in the feed. ``with_date`` adds the
+    kickoff as the feed writes it (``landed_date``).
     """
     rows = select_season_rows(events, page_status, seasons).filter(~F.col("dropped"))
     return rows.select(
         "season_year", F.col("slug").alias("season_type"), "home_team", "away_team",
-        "home_score", "away_score", "week", "round_type", "page_year", "event_pos")
+        "home_score", "away_score", "week", "round_type", "page_year", "event_pos",
+        *(["landed_date"] if with_date else []))
 
 
 def event_round_labels(events: DataFrame) -> DataFrame:
     """Headline label and round of every counted event whose season year is all digits."""
     flat = flatten_events(events, keep_notes=True)
     year = season_number(F.col("season_year"))
-    rows = flat.filter(F.col("slug").isin(*SEASON_TYPES) & F.col("season_year").rlike(r"^[0-9]+$"))
+    rows = flat.filter(F.col("slug").isin(*SEASON_TYPES) & is_digits(F.col("season_year")))
     label = headline_label(F.col("notes"))
     return rows.select(
         "page_year", "event_pos", year.alias("season_year"), F.col("slug").alias("season_type"), "week",
@@ -195,18 +182,15 @@ def drop_reasons(events: DataFrame, page_status: DataFrame, seasons: Iterable[in
 def repeated_events(events: DataFrame) -> DataFrame:
     """Events landed more than once: row and page counts, and whether all copies are equal.
 
-    Repeated ids are found with a count on the id alone (partial aggregation
-    collapses copies before the shuffle); only their rows are then compared
-    whole, by checking that the smallest and largest row are equal.
+    Copies are compared by a SHA-256 of the whole row, so one aggregate with
+    partial sums does it and no nested row is shuffled. JSON keeps null fields,
+    so a missing value differs from an empty one.
     """
-    counts = (events.groupBy("event_id")
-              .agg(F.count(F.lit(1)).alias("landed_rows"), F.count_distinct("page_year").alias("pages"))
-              .filter(F.col("landed_rows") > 1))
-    whole = F.struct(*[F.col(c) for c in events.columns])
-    repeated = events.join(counts.select("event_id"), "event_id", "left_semi")
-    same = (repeated.groupBy("event_id")
-            .agg(F.min(whole).eqNullSafe(F.max(whole)).alias("identical")))
-    return counts.join(same, "event_id").select("event_id", "landed_rows", "pages", "identical")
+    whole = F.sha2(F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"}), 256)
+    return (events.select("event_id", "page_year", whole.alias("_row")).groupBy("event_id")
+            .agg(F.count(F.lit(1)).alias("landed_rows"), F.size(F.collect_set("page_year")).cast("long").alias("pages"),
+                 (F.min("_row") == F.max("_row")).alias("identical"))
+            .filter(F.col("landed_rows") > 1))
 
 
 def round_counts(games: DataFrame) -> DataFrame:

@@ -108,12 +108,13 @@ def listing_fragments(listing: DataFrame) -> DataFrame:
     return lines.unionByName(marks)
 
 
-def write_documents(fragments: DataFrame, key: str, order: list[str], path: str) -> None:
+def write_documents(fragments: DataFrame, key: str, order: list[str], path: str, replace: str = "static") -> None:
     """Write one JSON document per ``key`` value from ordered text fragments.
 
-    Rows are hash-partitioned by key and sorted within partitions, then written
-    one text file per key; nothing is collected into memory, and a document is
-    streamed by the one task that writes its file.
+    Rows are range-partitioned and sorted in document order, so a document is
+    written by as many tasks as its size asks for: its part files, joined in the
+    order of their names, spell it. ``replace`` is the partition overwrite mode:
+    "static" drops documents of other keys, "dynamic" leaves them.
     """
-    (fragments.repartition(key).sortWithinPartitions(key, *order).select(key, "value")
-     .write.mode("overwrite").partitionBy(key).text(path))
+    (fragments.repartitionByRange(key, *order).sortWithinPartitions(key, *order).select(key, "value")
+     .write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy(key).text(path))

@@ -91,6 +91,22 @@ def cascade_delete(games: DataFrame, seasons: DataFrame, years) -> tuple[DataFra
     return kept_seasons, kept_games, removed_games
 
 
+def cascade_delete_teams(games: DataFrame, teams: DataFrame, names) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Remove teams stored under exactly these names and every game they played in.
+
+    Returns (kept teams, kept games, removed games). Games whose team id matches
+    no team stay unless their other side is removed.
+    """
+    chosen = F.col("name").isin(*names).eqNullSafe(F.lit(True))
+    ids = teams.filter(chosen).select("team_id").distinct()
+    home = ids.select(F.col("team_id").alias("home_team_id"), F.lit(True).alias("_home"))
+    away = ids.select(F.col("team_id").alias("away_team_id"), F.lit(True).alias("_away"))
+    marked = games.join(home, "home_team_id", "left").join(away, "away_team_id", "left")
+    gone = F.coalesce("_home", "_away", F.lit(False))
+    return (teams.filter(~chosen), marked.filter(~gone).select(*games.columns),
+            marked.filter(gone).select(*games.columns))
+
+
 def duplicate_games(games: DataFrame) -> DataFrame:
     """Games stored more than once under different ids (equal in every other column)."""
     body = [c for c in games.columns if c != "game_id"]

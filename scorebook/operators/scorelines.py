@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from scorebook.functions.text import match_line, scoreline_label
-from scorebook.operators.heavy_hitters import frequent_items
 
 SCORES = ["home_score", "away_score"]
 
@@ -116,12 +115,18 @@ def approx_distinct_scorelines(games: DataFrame, relative_error: float = 0.01) -
         F.approx_count_distinct(F.struct(*SCORES), relative_error).cast("double").alias("estimate"))
 
 
-def approx_top_scorelines(games: DataFrame, k: int = 5, counters: int = 400) -> DataFrame:
-    """Estimated k most common scorelines from one pass with a bounded summary per task.
+def approx_top_scorelines(games: DataFrame, k: int = 5, tracked: int = 10_000) -> DataFrame:
+    """Estimated ``k`` most common scorelines from one pass, tracking at most ``tracked`` of them.
 
-    Each count is under-estimated by at most N / (counters + 1) for N scored games.
+    The built-in frequent-items sketch takes one value, so both scores travel in
+    one BIGINT. Counts are exact while no more than three quarters of ``tracked``
+    scorelines occur, and else off by at most 3.5 / ``tracked`` of the games.
     """
-    items = frequent_items(scored(games).select(*SCORES), SCORES, counters)
-    rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("home_score"), F.asc("away_score")))
-    top = items.orderBy(F.desc("count"), F.asc("home_score"), F.asc("away_score")).limit(k)
-    return top.select(rank.cast("int").alias("rank"), *SCORES, F.col("count").cast("double").alias("est_games"))
+    packed = F.shiftleft(F.col("home_score").cast("long"), 32).bitwiseOR(
+        F.col("away_score").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    top = (scored(games).select(packed.alias("scoreline"))
+           .agg(F.expr(f"approx_top_k(scoreline, {int(k)}, {int(tracked)})").alias("top")).select(F.inline("top")))
+    scores = top.select(F.shiftright("item", 32).cast("int").alias("home_score"),
+                        F.col("item").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("away_score"), "count")
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), *SCORES))
+    return scores.select(rank.cast("int").alias("rank"), *SCORES, F.col("count").cast("double").alias("est_games"))

@@ -12,9 +12,9 @@ from scorebook.session import job_dir
 from scorebook.sources.tables import read_feed, read_page_status
 
 
-def write_season_documents(listing: DataFrame, path: str) -> None:
+def write_season_documents(listing: DataFrame, path: str, replace: str = "static") -> None:
     """One document per listed season under ``path/season_year=<Y>/``."""
-    write_documents(listing_fragments(listing), "season_year", ["part", "bucket_order", "pos"], path)
+    write_documents(listing_fragments(listing), "season_year", ["part", "bucket_order", "pos"], path, replace)
 
 
 def _results(spark: SparkSession, root: str, seasons, era_aware: bool, job: str, out_dir: str | None):

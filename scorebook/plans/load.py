@@ -13,14 +13,16 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorebook.constants import DEFAULT_SEASONS
 from scorebook.operators import load as ops
+from scorebook.operators.feed import extract_games
 from scorebook.plans.feed import extracted
 from scorebook.schemas import LOAD_REJECT
 from scorebook.session import job_dir
 from scorebook.sources.jdbc import export_tables
+from scorebook.sources.tables import read_feed, read_page_status
 from scorebook.sources.warehouse import Warehouse
 
 
@@ -54,24 +56,26 @@ def load(extracted_games: DataFrame, warehouse: Warehouse, load_id: str,
     """
     spark = extracted_games.sparkSession
     batch = extracted_games.persist(StorageLevel.MEMORY_AND_DISK)
-    rejects = ops.load_rejects(batch)
-    if on_violation == "fail":
-        if not rejects.isEmpty():
-            raise LoadRejected(rejects)
-    else:
-        warehouse.write_batch(rejects, "load_rejects", load_id)
-    valid = ops.valid_rows(batch)
-
-    stored_teams = warehouse.table(spark, "teams", hide_load=load_id)
-    warehouse.write_batch(ops.new_teams(valid, stored_teams), "teams", load_id)
-    stored_seasons = warehouse.table(spark, "seasons", hide_load=load_id)
-    warehouse.write_batch(ops.new_seasons(valid, stored_seasons), "seasons", load_id)
-
-    teams = stored_teams.unionByName(warehouse.batch(spark, "teams", load_id))
-    seasons = stored_seasons.unionByName(warehouse.batch(spark, "seasons", load_id))
-    first_id = ops.max_id(warehouse.table(spark, "games", hide_load=load_id), "game_id") + 1
-    warehouse.write_batch(ops.resolve_games(valid, teams, seasons, first_id), "games", load_id)
-    batch.unpersist()
+    try:
+        rejects = ops.load_rejects(batch)
+        if on_violation == "fail":
+            if not rejects.isEmpty():
+                raise LoadRejected(rejects)
+        else:
+            warehouse.write_batch(rejects, "load_rejects", load_id)
+        valid = ops.valid_rows(batch)
+
+        stored_teams = warehouse.table(spark, "teams", hide_load=load_id)
+        warehouse.write_batch(ops.new_teams(valid, stored_teams), "teams", load_id)
+        stored_seasons = warehouse.table(spark, "seasons", hide_load=load_id)
+        warehouse.write_batch(ops.new_seasons(valid, stored_seasons), "seasons", load_id)
+
+        teams = stored_teams.unionByName(warehouse.batch(spark, "teams", load_id))
+        seasons = stored_seasons.unionByName(warehouse.batch(spark, "seasons", load_id))
+        first_id = ops.max_id(warehouse.table(spark, "games", hide_load=load_id), "game_id") + 1
+        warehouse.write_batch(ops.resolve_games(valid, teams, seasons, first_id), "games", load_id)
+    finally:
+        batch.unpersist()
     return LoadResult(games=warehouse.batch(spark, "games", load_id),
                       teams=warehouse.table(spark, "teams"), seasons=warehouse.table(spark, "seasons"),
                       rejects=warehouse.batch(spark, "load_rejects", load_id))
@@ -89,6 +93,22 @@ def load_warehouse(spark: SparkSession, root: str, seasons: Iterable[int] | None
     return load(extracted(spark, root, seasons), wh, load_id or default_load_id(seasons)).games
 
 
+def reset_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Empty a warehouse and return its rows per table, all zero."""
+    warehouse.reset(spark)
+    counts = [warehouse.table(spark, name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+              for name in ("games", "teams", "seasons")]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def rebuild_warehouse(spark: SparkSession, root: str, seasons: Iterable[int] | None = None) -> DataFrame:
+    """Reset the job's warehouse and load the whole feed into it with kickoff dates; returns the games."""
+    wh = Warehouse(root=job_dir(spark, "rebuild_warehouse", root))
+    wh.reset(spark)
+    games = extract_games(read_feed(spark, root), read_page_status(spark, root), seasons, with_date=True)
+    return load(games, wh, "rebuild").games
+
+
 def load_rejects(spark: SparkSession, root: str, seasons: Iterable[int] | None = None) -> DataFrame:
     """Extracted rows the load quarantines, one row per broken rule, written to the quarantine."""
     wh = warehouse_for(spark, root, "load_rejects")

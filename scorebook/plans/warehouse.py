@@ -44,6 +44,18 @@ def cascade_delete(spark: SparkSession, root: str, years: Iterable[int] = range(
     return removed.select("game_id", "season_id")
 
 
+def cascade_delete_teams(spark: SparkSession, root: str,
+                         names: Iterable[str] = ("St Aubin Rovers", "Port Calloway Sailors"),
+                         out_dir: str | None = None) -> DataFrame:
+    """Delete teams by exact name with all their games; writes the remaining tables, returns removed games."""
+    games, teams, _ = _tables(spark, root)
+    kept_teams, kept_games, removed = quality.cascade_delete_teams(games, teams, list(names))
+    target = out_dir or job_dir(spark, "cascade_delete_teams", root)
+    write_table(kept_teams, target, "teams")
+    write_table(kept_games, target, "games")
+    return removed.select("game_id", "home_team_id", "away_team_id")
+
+
 def duplicate_games(spark: SparkSession, root: str) -> DataFrame:
     """Games stored more than once under different ids."""
     return quality.duplicate_games(read_table(spark, root, "games"))

@@ -6,7 +6,6 @@ because the feed sends them as text) and lets Spark prune nested columns.
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -132,13 +131,6 @@ SNAPSHOT_GAME = StructType([
     StructField("round_type", StringType()),
 ])
 
-SNAPSHOT = StructType([
-    StructField("teams", ArrayType(StringType())),
-    StructField("seasons", ArrayType(StructType([
-        StructField("year", StringType()), StructField("type", StringType())]))),
-    StructField("games", ArrayType(SNAPSHOT_GAME)),
-])
-
 SEASON_LISTING = StructType([
     StructField("season_year", IntegerType()),
     StructField("section", StringType()),
@@ -148,8 +140,6 @@ SEASON_LISTING = StructType([
     StructField("line", StringType()),
 ])
 
-BOOL = BooleanType()
-
 
 def with_field(schema: StructType, name: str, data_type) -> StructType:
     """A copy of ``schema`` with one more field (StructType.add would change it in place)."""

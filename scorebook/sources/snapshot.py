@@ -4,9 +4,9 @@
   range-sorted in feed order. Every part is written in parallel; this is the
   form to use at scale.
 * A snapshot document: one JSON object ``{"teams": [...], "seasons": [...],
-  "games": [...]}`` for exchange with tools that expect a single file. Its
-  pieces are serialised in parallel, but one file is written by one task and
-  read back whole, so it suits exports of bounded size.
+  "games": [...]}`` for exchange with other tools, one element a line. It is
+  written by many tasks as part files that spell the object when joined in the
+  order of their names, and read back line by line.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorebook.constants import UNKNOWN_WEEK
-from scorebook.schemas import SNAPSHOT
+from scorebook.schemas import SNAPSHOT_GAME
 from scorebook.operators.sequence import number_rows
 
 FEED_ORDER = ["season_year", "page_year", "event_pos"]
@@ -78,16 +78,19 @@ def write_snapshot_document(games: DataFrame, teams: DataFrame, seasons: DataFra
     spark = games.sparkSession
     marks = spark.createDataFrame([(0, 0, '{"teams":['), (2, 0, '],"seasons":['), (4, 0, '],"games":['),
                                    (6, 0, "]}")], "part int, idx long, value string")
-    (pieces.unionByName(marks).repartition(1).sortWithinPartitions("part", "idx").select("value")
+    (pieces.unionByName(marks).repartitionByRange("part", "idx").sortWithinPartitions("part", "idx").select("value")
      .write.mode("overwrite").text(path))
 
 
 def read_snapshot_document(spark: SparkSession, path: str) -> DataFrame:
     """Games of a snapshot document, one row per array element with its 0-based ``pos``."""
-    doc = spark.read.schema(SNAPSHOT).option("multiLine", True).json(path)
-    games = doc.select(F.posexplode("games").alias("pos", "g"))
-    return games.select(F.col("pos").cast("long").alias("pos"),
-                        *[F.col("g." + f).alias(f) for f in GAME_FIELDS if f != "week"],
-                        F.col("g.week").try_cast("int").alias("week")) \
-        .select("pos", "season_year", "season_type", "home_team", "away_team", "home_score",
-                "away_score", "week", "round_type")
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"))
+    element = F.ltrim("value", F.lit(","))
+    # team elements are strings and season elements start with "year"
+    games = lines.filter(element.startswith('{"season_year":')).select(
+        F.from_json(element, SNAPSHOT_GAME).alias("g"), "_file", "_block", "_line")
+    return number_rows(games, ["_file", "_block", "_line"], name="pos", start=0).select(
+        "pos", *[F.col("g." + f).alias(f) for f in GAME_FIELDS if f not in ("week", "round_type")],
+        F.col("g.week").try_cast("int").alias("week"), "g.round_type")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scorebook.schemas import TABLES
 
@@ -16,6 +18,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A written table, or None while nothing exists at its path; any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """The landed scoreboard feed, one row per landed event."""
     return read_table(spark, root, "scoreboard_events")

@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pyspark.sql.types import StringType
 
 from scorebook.schemas import TABLES, with_field
-from scorebook.sources.tables import table_path
+from scorebook.sources.tables import read_if_written, table_path
 
 BATCH_COLUMN = "load_id"
 
@@ -30,10 +29,7 @@ class Warehouse:
 
     def _batches(self, spark: SparkSession, name: str) -> DataFrame | None:
         schema = with_field(TABLES[name], BATCH_COLUMN, StringType())
-        try:
-            return spark.read.schema(schema).parquet(table_path(self.root, name))
-        except AnalysisException:
-            return None
+        return read_if_written(spark, table_path(self.root, name), schema)
 
     def table(self, spark: SparkSession, name: str, hide_load: str | None = None) -> DataFrame:
         """All stored rows of a table: the base plus every written batch.
@@ -70,11 +66,20 @@ class Warehouse:
             return spark.createDataFrame([], TABLES[name])
         return batches.filter(F.col(BATCH_COLUMN).startswith(prefix)).select(*TABLES[name].fieldNames())
 
+    def reset(self, spark: SparkSession) -> None:
+        """Drop every batch of the three tables, leaving them empty with their declared columns.
+
+        The read-only base is untouched; a warehouse to be rebuilt has none.
+        """
+        for name in ("games", "teams", "seasons"):
+            schema = with_field(TABLES[name], BATCH_COLUMN, StringType())
+            (spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(BATCH_COLUMN)
+             .parquet(table_path(self.root, name)))
+
     def write_batch(self, df: DataFrame, name: str, load_id: str) -> None:
-        """Append ``df`` as batch ``load_id`` of a table, replacing an earlier try of it."""
-        (df.select(*TABLES[name].fieldNames()).withColumn(BATCH_COLUMN, F.lit(load_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(table_path(self.root, name)))
+        """Append ``df`` as batch ``load_id`` of a table, replacing an earlier try of it, even by no rows."""
+        (df.select(*TABLES[name].fieldNames()).write.mode("overwrite")
+         .parquet(f"{table_path(self.root, name)}/{BATCH_COLUMN}={load_id}"))
 
 
 def write_table(df: DataFrame, root: str, name: str) -> None:

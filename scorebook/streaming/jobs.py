@@ -13,7 +13,7 @@ from scorebook.plans.listing import write_season_documents
 from scorebook.plans.load import load
 from scorebook.schemas import GAMES, SCOREBOARD_EVENTS, SEASON_LISTING
 from scorebook.session import job_dir
-from scorebook.sources.tables import read_page_status, read_table, table_path
+from scorebook.sources.tables import read_if_written, read_page_status, read_table, table_path
 from scorebook.sources.warehouse import Warehouse, write_table
 
 
@@ -88,39 +88,44 @@ def streaming_season_results(spark: SparkSession, root: str, seasons: Iterable[i
     out = out_dir or job_dir(spark, "streaming_season_results", root)
     page_status = read_page_status(spark, root)
     listed = listing_ops.listed_seasons(page_status, years)
-    rows_path, listing_path, docs_path = f"{out}/rows", f"{out}/listing", f"{out}/documents"
+    landed_path, listing_path, docs_path = f"{out}/rows", f"{out}/listing", f"{out}/documents"
     events = _stream(spark, source or landed(root, "scoreboard_events"), SCOREBOARD_EVENTS, max_files)
     rows = feed_ops.select_season_rows(events, page_status, years).join(
         F.broadcast(listed.withColumnRenamed("season_year", "season")), "season", "left_semi").select(
         "season", "slug", "week", "page_year", "event_pos", "home_team", "away_team", "home_score", "away_score")
 
-    def rebuild(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("season", "batch_id").parquet(rows_path))
-        touched = batch.select(F.col("season").alias("season_year")).distinct()
-        # Rows are stored by season, so this semi join reads only the touched seasons' folders.
-        stored = spark.read.parquet(rows_path).drop("batch_id")
-        affected = stored.join(F.broadcast(touched.withColumnRenamed("season_year", "season")), "season",
-                               "left_semi")
-        listing = listing_ops.positioned_listing(listing_ops.listing_lines(affected), touched)
+    stored_rows = rows.withColumn("batch_id", F.lit(0).cast("long")).schema
+
+    def publish(listing: DataFrame) -> None:
+        """Replace the listing and documents of the seasons in ``listing`` and leave the others."""
         listing = listing.persist(StorageLevel.MEMORY_AND_DISK)
-        (listing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season_year").parquet(listing_path))
-        write_season_documents(listing, docs_path)
-        listing.unpersist()
-        batch.unpersist()
+        try:
+            (listing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("season_year").parquet(listing_path))
+            write_season_documents(listing, docs_path, replace="dynamic")
+        finally:
+            listing.unpersist()
+
+    def rebuild(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{landed_path}/batch_id={batch_id}")
+        landed_rows = spark.read.schema(stored_rows).parquet(landed_path)
+        # at most one value per requested season
+        touched = [r.season for r in landed_rows.where(F.col("batch_id") == batch_id).select("season").distinct().collect()]
+        if touched:
+            seasons_df = spark.createDataFrame([(y,) for y in touched], "season_year int")
+            lines = listing_ops.listing_lines(landed_rows.where(F.col("season").isin(touched)).drop("batch_id"))
+            publish(listing_ops.positioned_listing(lines, seasons_df))
 
     _run(rows.writeStream.foreachBatch(rebuild), f"{out}/_checkpoint")
-    try:
-        current = spark.read.schema(SEASON_LISTING).parquet(listing_path)
-    except Exception:
-        current = spark.createDataFrame([], SEASON_LISTING)
-    quiet = listed.join(current.select("season_year").distinct(), "season_year", "left_anti")
-    empty = listing_ops.positioned_listing(
-        spark.createDataFrame([], "season_year int, section string, bucket string, page_year int, "
-                                  "event_pos long, line string, bucket_order int"), quiet)
-    return current.select(*listing_ops.LISTING_COLUMNS).unionByName(empty)
+    current = read_if_written(spark, listing_path, SEASON_LISTING)
+    quiet = listed if current is None else listed.join(current.select("season_year").distinct(), "season_year", "left_anti")
+    silent = [r.season_year for r in quiet.collect()]
+    if silent:
+        no_lines = spark.createDataFrame([], "season_year int, section string, bucket string, page_year int, "
+                                             "event_pos long, line string, bucket_order int")
+        publish(listing_ops.positioned_listing(no_lines, spark.createDataFrame([(y,) for y in silent], "season_year int")))
+    return (spark.createDataFrame([], SEASON_LISTING) if current is None and not silent
+            else spark.read.schema(SEASON_LISTING).parquet(listing_path)).select(*listing_ops.LISTING_COLUMNS)
 
 
 def _complete_counts(counts: DataFrame, out: str) -> DataFrame:
