@@ -199,10 +199,15 @@ def label_words(texts: list[str], toxic: list[int]) -> tuple[list[list[str]], li
     return lines_out, labels_out
 
 
-def fit_toxicity_model(docs: DataFrame) -> ToxicityModel | None:
-    """Learn from a bounded sample of the documents with a 0/1 ``toxic`` label; None without both labels."""
-    rows = (class_sample(docs.where(F.col("text").isNotNull()), "toxic", TRAINING_DOCS)
-            .select("text", "toxic").orderBy("doc_id").collect())
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Learn from a bounded sample of ``labels`` (doc_id, toxic 0/1) and its texts; None without both labels.
+
+    The sample is drawn from the labels alone, so only its few thousand ids are
+    broadcast to the documents and no text is shuffled for a join.
+    """
+    sample = class_sample(labels.select("doc_id", "toxic"), "toxic", TRAINING_DOCS)
+    rows = sorted(docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+                  .join(F.broadcast(sample), "doc_id").collect())
     lines, labels = label_words([r.text for r in rows], [r.toxic for r in rows])
     if not any(map(any, labels)) or all(map(all, labels)):
         return None
@@ -254,8 +259,7 @@ def _spans(text: str, chances: np.ndarray) -> list[list[int]]:
 def document_toxicity(spark, root: str) -> DataFrame:
     """A toxicity score of every document, learnt from labelled documents that are not held out."""
     docs = read(spark, root, "documents")
-    labels = read(spark, root, "labels").where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    found = toxicity("text", fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id")))
+    found = toxicity("text", fit_toxicity_model(docs, read(spark, root, "labels")))
     return (docs.select("doc_id", held_out().alias("held_out"), found.alias("_found"))
             .select("doc_id", "held_out", "_found.score",
                     (F.col("_found.score") >= 0.5).cast("int").alias("predicted"), "_found.spans"))

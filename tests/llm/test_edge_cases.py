@@ -22,8 +22,8 @@ def _languages(docs):
 
 
 def _toxicity(docs):
-    labelled = docs.withColumn("toxic", (F.col("doc_id") % 2).cast("int"))
-    return docs.select("doc_id", toxicity.toxicity("text", toxicity.fit_toxicity_model(labelled)).alias("found"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    return docs.select("doc_id", toxicity.toxicity("text", toxicity.fit_toxicity_model(docs, labels)).alias("found"))
 
 
 PER_ROW = {
