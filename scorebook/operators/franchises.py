@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from scorebook.constants import PLAYOFF_ROUNDS, REGULAR_SEASON, SUPER_BOWL
+from scorebook.functions.scores import parse_kickoff
 from scorebook.functions.text import folded, year_list
+from scorebook.operators.sequence import number_within_groups
 
 
 def franchise_map(teams: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -48,13 +50,51 @@ def franchise_game_log(games: DataFrame, teams: DataFrame, seasons: DataFrame, a
 
     A game with one franchise on both sides gives one row, won unless tied or unscored.
     """
-    sided = sided_games(games, teams, seasons, aliases)
+    return (per_franchise(sided_games(games, teams, seasons, aliases))
+            .select("game_id", "franchise", "season_year", "round", "win", *extra))
+
+
+def per_franchise(sided: DataFrame) -> DataFrame:
+    """Games with ``home_franchise`` and ``away_franchise`` as one row per distinct franchise, with ``win``."""
     sides = F.array_distinct(F.filter(F.array("home_franchise", "away_franchise"), lambda f: f.isNotNull()))
     log = sided.select("*", F.explode(sides).alias("franchise"))
     won = ((F.col("franchise") == F.col("home_franchise")) & _side_won(True)) | \
           ((F.col("franchise") == F.col("away_franchise")) & _side_won(False))
-    return log.select("game_id", "franchise", "season_year", "round",
-                      F.when(won, 1).otherwise(0).alias("win"), *extra)
+    return log.withColumn("win", F.when(won, 1).otherwise(0))
+
+
+def dated_franchise_log(valid: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One row per dated, scored feed game and distinct franchise; a game landed twice counts once.
+
+    ``valid`` holds feed rows that pass the load rules, with ``landed_date``.
+    """
+    games = valid.select(parse_kickoff(F.col("landed_date")).alias("kickoff"), "home_team", "away_team",
+                         F.col("home_points").alias("home_score"), F.col("away_points").alias("away_score"))
+    games = games.dropna(subset=["kickoff", "home_score", "away_score"]).distinct()
+    home = aliases.select(F.col("name").alias("home_team"), F.col("franchise").alias("_home"))
+    away = aliases.select(F.col("name").alias("away_team"), F.col("franchise").alias("_away"))
+    named = games.join(home, "home_team", "left").join(away, "away_team", "left")
+    return per_franchise(named.withColumn("home_franchise", F.coalesce("_home", "home_team"))
+                         .withColumn("away_franchise", F.coalesce("_away", "away_team")))
+
+
+def longest_win_streaks(log: DataFrame) -> DataFrame:
+    """Longest run of wins per franchise by kickoff, the earliest of equally long ones.
+
+    A win's place among all games less its place among the wins is the number of
+    games not won before it, which all wins of one streak share. Both places come
+    from distributed numberings, so a club with most of the games is no single task.
+    """
+    order = ["kickoff", "home_team", "away_team", "home_score", "away_score"]
+    games = number_within_groups(log.select("franchise", "win", *order), ["franchise"], order, "_game")
+    wins = number_within_groups(games.filter(F.col("win") == 1).select("franchise", "kickoff", "_game"),
+                                ["franchise"], ["_game"], "_win")
+    streaks = (wins.groupBy("franchise", (F.col("_game") - F.col("_win")).alias("_not_won"))
+               .agg(F.count(F.lit(1)).alias("wins"), F.min("kickoff").alias("first_win"),
+                    F.max("kickoff").alias("last_win")))
+    best = F.max(F.struct("wins", (-F.col("_not_won")).alias("_earliest"), "first_win", "last_win"))
+    return (streaks.groupBy("franchise").agg(best.alias("_best"))
+            .select("franchise", "_best.wins", "_best.first_win", "_best.last_win"))
 
 
 def _count(cond=None):
@@ -88,13 +128,17 @@ def regular_season_wins(log: DataFrame) -> DataFrame:
     return rows.groupBy("franchise", "season_year").agg(F.sum("win").cast("long").alias("wins"))
 
 
-def best_season(totals: DataFrame, regular_wins: DataFrame) -> DataFrame:
+def _best_season():
+    """Aggregate of season stats: most regular-season wins, then the earliest season (null without any)."""
+    return F.max(F.when(F.col("season_year").isNotNull() & (F.col("regular_games") > 0),
+                        F.struct(F.col("regular_wins"), (-F.col("season_year")).alias("neg_year"))))
+
+
+def best_season(season_stats: DataFrame) -> DataFrame:
     """Season with most regular-season wins per franchise, the earliest on a tie."""
-    best = regular_wins.groupBy("franchise").agg(
-        F.max(F.struct(F.col("wins"), (-F.col("season_year")).alias("neg_year"))).alias("_best"))
-    return (totals.select("franchise").join(best, "franchise", "left")
+    return (season_stats.groupBy("franchise").agg(_best_season().alias("_best"))
             .select("franchise", (-F.col("_best.neg_year")).cast("int").alias("best_season"),
-                    F.col("_best.wins").cast("long").alias("best_season_wins")))
+                    F.col("_best.regular_wins").cast("long").alias("best_season_wins")))
 
 
 def win_rate_by_season(log: DataFrame) -> DataFrame:
@@ -164,11 +208,10 @@ def franchise_display_name(teams: DataFrame, aliases: DataFrame) -> DataFrame:
             .agg(F.min_by("raw_name", "team_id").alias("display_name")))
 
 
-def team_profile(log: DataFrame, teams: DataFrame, aliases: DataFrame,
+def team_profile(season_stats: DataFrame, teams: DataFrame, aliases: DataFrame,
                  franchise: str | None = None) -> DataFrame:
     """Profile of every franchise of any stored club name, with or without games."""
-    stats = franchise_season_stats(log)
-    per_franchise = stats.groupBy("franchise").agg(
+    totals = season_stats.groupBy("franchise").agg(
         F.sum("games").cast("long").alias("games"), F.sum("wins").cast("long").alias("wins"),
         F.sum("super_bowl_games").cast("long").alias("super_bowl_appearances"),
         _years_repeated("super_bowl_games").alias("super_bowl_years"),
@@ -176,14 +219,12 @@ def team_profile(log: DataFrame, teams: DataFrame, aliases: DataFrame,
         _years_repeated("super_bowl_wins").alias("super_bowl_win_years"),
         F.sum("playoff_games").cast("long").alias("playoff_games"),
         F.sum("playoff_wins").cast("long").alias("playoff_wins"),
-        F.max(F.when(F.col("season_year").isNotNull() & (F.col("regular_games") > 0),
-                     F.struct(F.col("regular_wins"), (-F.col("season_year")).alias("neg_year"))))
-        .alias("_best"))
+        _best_season().alias("_best"))
     names = franchise_display_name(teams, aliases)
     if franchise is not None:
         names = names.filter(F.col("franchise") == franchise)
-        per_franchise = per_franchise.filter(F.col("franchise") == franchise)
-    out = names.join(per_franchise, "franchise", "left")
+        totals = totals.filter(F.col("franchise") == franchise)
+    out = names.join(totals, "franchise", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "franchise", "display_name",

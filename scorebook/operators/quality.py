@@ -107,6 +107,39 @@ def cascade_delete_teams(games: DataFrame, teams: DataFrame, names) -> tuple[Dat
             marked.filter(gone).select(*games.columns))
 
 
+def repaired(games: DataFrame, teams: DataFrame,
+             seasons: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Tables that meet the schema again: (games, teams, seasons, quarantined games).
+
+    Teams of one name and seasons of one year and type become the one with the
+    smallest id, and games follow. Games that still point nowhere or have no
+    allowed round are quarantined as they were stored, with ``broken_rules``.
+    Games then equal in all but their id become the one with the smallest id.
+    """
+    typed = seasons.filter(F.col("year").isNotNull() & F.col("type").isin(*SEASON_TYPES))
+    kept_seasons = typed.groupBy("year", "type").agg(F.min("season_id").alias("season_id"))
+    kept_teams = teams.filter(F.col("name").isNotNull()).groupBy("name").agg(F.min("team_id").alias("team_id"))
+    season = (typed.join(kept_seasons.withColumnRenamed("season_id", "_season"), ["year", "type"])
+              .groupBy("season_id").agg(F.min("_season").alias("_season")))
+    team = (teams.join(kept_teams.withColumnRenamed("team_id", "_team"), "name")
+            .groupBy("team_id").agg(F.min("_team").alias("_team")))
+    checked = (games.join(season, "season_id", "left")
+               .join(team.toDF("home_team_id", "_home"), "home_team_id", "left")
+               .join(team.toDF("away_team_id", "_away"), "away_team_id", "left"))
+    broken = F.array_compact(F.array(
+        F.when(F.col("_season").isNull(), F.lit("season_id")),
+        F.when(F.col("_home").isNull(), F.lit("home_team_id")),
+        F.when(F.col("_away").isNull(), F.lit("away_team_id")),
+        F.when(~F.col("round").isin(*ALLOWED_ROUNDS).eqNullSafe(F.lit(True)), F.lit("round"))))
+    checked = checked.withColumn("broken_rules", broken)
+    sound = checked.filter(F.size("broken_rules") == 0).withColumns(
+        {"season_id": F.col("_season"), "home_team_id": F.col("_home"), "away_team_id": F.col("_away")})
+    body = [c for c in games.columns if c != "game_id"]
+    kept_games = sound.groupBy(*body).agg(F.min("game_id").alias("game_id")).select(*games.columns)
+    quarantined = checked.filter(F.size("broken_rules") > 0).select(*games.columns, "broken_rules")
+    return kept_games, kept_teams.select(*teams.columns), kept_seasons.select(*seasons.columns), quarantined
+
+
 def duplicate_games(games: DataFrame) -> DataFrame:
     """Games stored more than once under different ids (equal in every other column)."""
     body = [c for c in games.columns if c != "game_id"]

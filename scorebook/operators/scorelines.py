@@ -92,21 +92,68 @@ def first_scorelines(games: DataFrame, seasons: DataFrame) -> DataFrame:
                       F.col("_first.game_id").alias("first_game_id"), "games")
 
 
-def new_scorelines_by_season(games: DataFrame, seasons: DataFrame) -> DataFrame:
+def new_scorelines_by_season(by_season: DataFrame) -> DataFrame:
     """Per season: scorelines seen for the first time, and distinct scorelines seen so far.
 
-    Both inputs of the running total are per-season aggregates (one row per
-    season year), so the unpartitioned window runs over a calendar-sized table.
+    Works on the counts of ``scorelines_by_season``: a scoreline has at most one
+    row per season there, and the running total covers one row per season.
     """
-    rows = with_season_year(scored(games), seasons)
-    firsts = (rows.groupBy(*SCORES).agg(F.min("season_year").alias("season_year"))
-              .groupBy("season_year").agg(F.count(F.lit(1)).alias("new_scorelines")))
-    years = rows.select("season_year").distinct()
-    per_year = years.join(firsts, "season_year", "left").fillna(0, ["new_scorelines"])
+    first_season = F.min("season_year").over(Window.partitionBy(*SCORES))
+    per_year = (by_season.select("season_year", (F.col("season_year") == first_season).alias("_new"))
+                .groupBy("season_year").agg(F.count_if("_new").alias("new_scorelines")))
     to_date = F.sum("new_scorelines").over(Window.orderBy("season_year")
                                            .rowsBetween(Window.unboundedPreceding, 0))
-    return per_year.select("season_year", F.col("new_scorelines").cast("long").alias("new_scorelines"),
-                           to_date.cast("long").alias("scorelines_to_date"))
+    return per_year.select("season_year", "new_scorelines", to_date.alias("scorelines_to_date"))
+
+
+def scoreline_rarity_by_decade(by_season: DataFrame) -> DataFrame:
+    """Per decade and scoreline seen by its end: games in it, and seasons since it was last seen.
+
+    Works on the counts of ``scorelines_by_season``. Decades are broadcast: there
+    are only as many as the calendar has.
+    """
+    decade = F.col("season_year") - F.pmod(F.col("season_year"), F.lit(10))
+    counted = (by_season.groupBy(decade.alias("decade"), *SCORES)
+               .agg(F.sum("games").alias("games"), F.max("season_year").alias("_seen")))
+    decades = counted.groupBy("decade").agg(F.max("_seen").alias("_latest"))
+    known = counted.groupBy(*SCORES).agg(F.min("decade").alias("_first"))
+    rows = (known.join(F.broadcast(decades), F.col("decade") >= F.col("_first"))
+            .join(counted, ["decade", *SCORES], "left"))
+    last = F.max("_seen").over(Window.partitionBy(*SCORES).orderBy("decade"))
+    return (rows.withColumn("last_season", last)
+            .select("decade", *SCORES, F.coalesce("games", F.lit(0)).cast("long").alias("games"), "last_season",
+                    (F.col("_latest") - F.col("last_season")).alias("seasons_since")))
+
+
+def missing_scorelines(frequency: DataFrame) -> DataFrame:
+    """Pairs of a home and an away score that have both occurred, but never in one game.
+
+    Together with ``frequency`` the result holds every such pair once, so pairing
+    the two lists of single scores makes no more rows than are asked for.
+    ``expected_games`` is what independent scores would give.
+    """
+    home = frequency.groupBy("home_score").agg(F.sum("games").alias("home_games"))
+    away = frequency.groupBy("away_score").agg(F.sum("games").alias("away_games"))
+    total = frequency.agg(F.sum("games").alias("_all"))
+    pairs = home.crossJoin(away).crossJoin(total)
+    expected = F.col("home_games").cast("double") * F.col("away_games") / F.col("_all")
+    return (pairs.join(frequency, SCORES, "left").filter(F.col("games").isNull())
+            .select(*SCORES, "home_games", "away_games", expected.alias("expected_games")))
+
+
+def unseen_scorelines(valid: DataFrame, stored_games: DataFrame) -> DataFrame:
+    """Scorelines of valid feed rows that no stored game has, with the first game in feed order.
+
+    ``valid`` may be a stream: the stored scorelines are a fixed lookup, and the
+    running state holds one row per unseen scoreline.
+    """
+    rows = valid.select(F.col("home_points").alias("home_score"), F.col("away_points").alias("away_score"),
+                        F.struct(F.col("year").alias("season_year"), "page_year", "event_pos", "home_team",
+                                 "away_team").alias("_game"))
+    known = scored(stored_games).select(*SCORES).distinct()
+    return (scored(rows).join(known, SCORES, "left_anti").groupBy(*SCORES)
+            .agg(F.min("_game").alias("_first"), F.count(F.lit(1)).alias("games"))
+            .select(*SCORES, "_first.season_year", "_first.home_team", "_first.away_team", "games"))
 
 
 def approx_distinct_scorelines(games: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import franchises as ops
-from scorebook.sources.tables import read_table
+from scorebook.operators.feed import extract_games
+from scorebook.operators.load import valid_rows
+from scorebook.sources.tables import read_feed, read_page_status, read_table
 
 
 def _dims(spark, root):
@@ -36,8 +39,13 @@ def regular_season_wins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_season(spark: SparkSession, root: str) -> DataFrame:
-    log = _log(spark, root)
-    return ops.best_season(ops.franchise_totals(log), ops.regular_season_wins(log))
+    return ops.best_season(ops.franchise_season_stats(_log(spark, root)))
+
+
+def longest_win_streaks(spark: SparkSession, root: str, seasons: Iterable[int] | None = None) -> DataFrame:
+    """Each franchise's longest run of wins by kickoff date, from the landed feed."""
+    games = extract_games(read_feed(spark, root), read_page_status(spark, root), seasons, with_date=True)
+    return ops.longest_win_streaks(ops.dated_franchise_log(valid_rows(games), read_table(spark, root, "team_aliases")))
 
 
 def win_rate_by_season(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +107,7 @@ def team_profile_report(spark: SparkSession, root: str, franchise: str | None =
     if franchise is not None:
         wins = wins.filter(wins.franchise == franchise)
         rates = rates.filter(rates.franchise == franchise)
-    return TeamProfile(ops.team_profile(log, teams, aliases, franchise), wins, rates)
+    return TeamProfile(ops.team_profile(ops.franchise_season_stats(log), teams, aliases, franchise), wins, rates)
 
 
 def team_profile(spark: SparkSession, root: str, franchise: str | None = None) -> DataFrame:

@@ -69,7 +69,17 @@ def first_scorelines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_scorelines_by_season(spark: SparkSession, root: str) -> DataFrame:
-    return ops.new_scorelines_by_season(_games(spark, root), read_table(spark, root, "seasons"))
+    return ops.new_scorelines_by_season(scorelines_by_season(spark, root))
+
+
+def scoreline_rarity_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """How often each scoreline occurred per decade, and how long it had not been seen by its end."""
+    return ops.scoreline_rarity_by_decade(scorelines_by_season(spark, root))
+
+
+def missing_scorelines(spark: SparkSession, root: str) -> DataFrame:
+    """Scorelines that never happened although each of their scores did, with the games to expect."""
+    return ops.missing_scorelines(scoreline_frequency(spark, root))
 
 
 def approx_distinct_scorelines(spark: SparkSession, root: str) -> DataFrame:

@@ -56,6 +56,17 @@ def cascade_delete_teams(spark: SparkSession, root: str,
     return removed.select("game_id", "home_team_id", "away_team_id")
 
 
+def repair_warehouse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write repaired tables and the quarantined games to the job's folder; returns the repaired games."""
+    games, teams, seasons, quarantined = quality.repaired(*_tables(spark, root))
+    target = out_dir or job_dir(spark, "repair_warehouse", root)
+    write_table(teams, target, "teams")
+    write_table(seasons, target, "seasons")
+    write_table(quarantined, target, "quarantined_games")
+    write_table(games, target, "games")
+    return read_table(spark, target, "games")
+
+
 def duplicate_games(spark: SparkSession, root: str) -> DataFrame:
     """Games stored more than once under different ids."""
     return quality.duplicate_games(read_table(spark, root, "games"))

@@ -1,14 +1,15 @@
-"""Streaming versions of the extract, the load, the listings and two running counts."""
+"""Streaming versions of the extract, the load, the listings, running statistics and alerts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorebook.constants import DEFAULT_LISTING_SEASONS
 from scorebook.operators import feed as feed_ops, franchises, listing as listing_ops, scorelines
+from scorebook.operators.load import valid_rows
 from scorebook.plans.listing import write_season_documents
 from scorebook.plans.load import load
 from scorebook.schemas import GAMES, SCOREBOARD_EVENTS, SEASON_LISTING
@@ -128,13 +129,19 @@ def streaming_season_results(spark: SparkSession, root: str, seasons: Iterable[i
             else spark.read.schema(SEASON_LISTING).parquet(listing_path)).select(*listing_ops.LISTING_COLUMNS)
 
 
-def _complete_counts(counts: DataFrame, out: str) -> DataFrame:
-    """Run a complete-mode aggregate, rewriting its result table after every micro-batch."""
+def _complete_counts(counts: DataFrame, out: str,
+                     then: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Run a complete-mode aggregate, rewriting its result table after every micro-batch.
+
+    ``then`` gets the stored result and the batch id; a replayed batch calls it again.
+    """
     spark = counts.sparkSession
     result = f"{out}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, result, "counts")
+        if then is not None:
+            then(spark.read.parquet(table_path(result, "counts")), batch_id)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
     return spark.read.parquet(table_path(result, "counts"))
@@ -156,3 +163,51 @@ def streaming_franchise_totals(spark: SparkSession, root: str, source: str | Non
     log = franchises.franchise_game_log(games, read_table(spark, root, "teams"),
                                         read_table(spark, root, "seasons"), read_table(spark, root, "team_aliases"))
     return _complete_counts(franchises.franchise_totals(log), out)
+
+
+def streaming_team_profile(spark: SparkSession, root: str, source: str | None = None,
+                           out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Running profile of every franchise over appended games.
+
+    The state holds one row per franchise and season. Every micro-batch also
+    rewrites the two series ``regular_season_wins`` and ``win_rate_by_season``
+    in the job's ``series`` folder.
+    """
+    out = out_dir or job_dir(spark, "streaming_team_profile", root)
+    teams, aliases = read_table(spark, root, "teams"), read_table(spark, root, "team_aliases")
+    games = _stream(spark, source or landed(root, "games"), GAMES, max_files)
+    log = franchises.franchise_game_log(games, teams, read_table(spark, root, "seasons"), aliases)
+
+    def publish_series(stats: DataFrame, batch_id: int) -> None:
+        summary = franchises.franchise_season_summary(stats)
+        wins = summary.filter(F.col("regular_games") > 0).select(
+            "franchise", "season_year", F.col("regular_wins").alias("wins"))
+        write_table(wins, f"{out}/series", "regular_season_wins")
+        write_table(summary.select("franchise", "season_year", "win_rate"), f"{out}/series", "win_rate_by_season")
+
+    stats = _complete_counts(franchises.franchise_season_stats(log), out, publish_series)
+    return franchises.team_profile(stats, teams, aliases)
+
+
+def streaming_scoreline_alerts(spark: SparkSession, root: str, seasons: Iterable[int] | None = None,
+                               source: str | None = None, out_dir: str | None = None,
+                               max_files: int | None = None) -> DataFrame:
+    """Scorelines of landing feed games that no stored game has; returns them as they stand now.
+
+    When a scoreline first lands, the micro-batch writes one alert for it to its
+    own partition of the job's ``alerts`` folder, which a replay rewrites. A late
+    row with an earlier place in feed order changes the result, not the alert.
+    """
+    out = out_dir or job_dir(spark, "streaming_scoreline_alerts", root)
+    events = _stream(spark, source or landed(root, "scoreboard_events"), SCOREBOARD_EVENTS, max_files)
+    games = feed_ops.extract_games(events, read_page_status(spark, root), seasons)
+    unseen = scorelines.unseen_scorelines(valid_rows(games), read_table(spark, root, "games"))
+    stored = unseen.withColumn("batch_id", F.lit(0).cast("long")).schema
+
+    def alert(current: DataFrame, batch_id: int) -> None:
+        earlier = read_if_written(spark, f"{out}/alerts", stored)
+        if earlier is not None:
+            current = current.join(earlier.filter(F.col("batch_id") < batch_id), scorelines.SCORES, "left_anti")
+        current.write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
+
+    return _complete_counts(unseen, out, alert)
