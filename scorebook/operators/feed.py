@@ -40,7 +40,7 @@ def flatten_events(events: DataFrame, keep_notes: bool = False) -> DataFrame:
         home["score"].alias("home_score"), away["score"].alias("away_score"),
     ]
     if keep_notes:
-        cols += [first["notes"].alias("notes"), F.col("date").alias("landed_date")]
+        cols += [first["notes"].alias("notes"), F.col("date").alias("landed_date"), F.col("landed_at")]
     return events.select(*cols)
 
 
@@ -108,20 +108,22 @@ def select_season_rows(events: DataFrame, page_status: DataFrame,
 
 
 def extract_games(events: DataFrame, page_status: DataFrame,
-                  seasons: Iterable[int] | None = None, with_date: bool = False) -> DataFrame:
+                  seasons: Iterable[int] | None = None, with_date: bool = False,
+                  with_landing: bool = False) -> DataFrame:
     """Flat game records of the requested seasons (default 1946-2024).
 
     Season Y reads page Y when it was fetched, and page Y+1 when both were.
     Rows keep their season text exactly as sent, their positional sides and
     raw scores, a week and a round; the all-star game is left out. Repeated
     landed rows stay separate games, as in the feed. ``with_date`` adds the
-    kickoff as the feed writes it (``landed_date``).
+    kickoff as the feed writes it (``landed_date``), ``with_landing`` when the
+    row was landed (``landed_at``).
     """
     rows = select_season_rows(events, page_status, seasons).filter(~F.col("dropped"))
     return rows.select(
         "season_year", F.col("slug").alias("season_type"), "home_team", "away_team",
         "home_score", "away_score", "week", "round_type", "page_year", "event_pos",
-        *(["landed_date"] if with_date else []))
+        *(["landed_date"] if with_date else []), *(["landed_at"] if with_landing else []))
 
 
 def event_round_labels(events: DataFrame) -> DataFrame:

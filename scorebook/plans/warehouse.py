@@ -6,10 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorebook.operators import franchises, load as load_ops, quality, scorelines
+from scorebook.operators import franchises, load as load_ops, quality, scorelines, sync
+from scorebook.operators.feed import extract_games
 from scorebook.plans.feed import extracted
 from scorebook.session import job_dir
-from scorebook.sources.tables import read_table
+from scorebook.sources.tables import read_feed, read_page_status, read_table, table_path
 from scorebook.sources.warehouse import write_table
 
 
@@ -67,6 +68,40 @@ def repair_warehouse(spark: SparkSession, root: str, out_dir: str | None = None)
     return read_table(spark, target, "games")
 
 
+def sync_warehouse(spark: SparkSession, root: str, seasons: Iterable[int] | None = None,
+                   stored: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Bring the games stored in folder ``stored`` (default ``root``) up to date from the feed under ``root``.
+
+    Writes whole new tables of games, teams and seasons, the rejected feed rows
+    and the changes to another folder, so a stopped run leaves the stored tables
+    as they were and a rerun starts afresh. Returns the changes: one row per
+    corrected or added game.
+    """
+    target = out_dir or job_dir(spark, "sync_warehouse", root)
+    if target == (stored or root):
+        raise ValueError("the synchronised tables need a folder of their own")
+    games, teams, known_seasons = _tables(spark, stored or root)
+    feed = extract_games(read_feed(spark, root), read_page_status(spark, root), seasons,
+                         with_date=True, with_landing=True)
+    write_table(load_ops.load_rejects(feed), target, "load_rejects")
+    write_table(sync.newest_games(load_ops.valid_rows(feed)), target, "feed_games")
+    newest = spark.read.parquet(table_path(target, "feed_games"))
+    write_table(teams.unionByName(load_ops.new_teams(newest, teams)), target, "teams")
+    write_table(known_seasons.unionByName(load_ops.new_seasons(newest, known_seasons)), target, "seasons")
+
+    named = sync.identified(games, teams, known_seasons)
+    kept = sync.corrected_games(named, newest)
+    added = sync.missing_games(named, newest, read_table(spark, target, "teams"), read_table(spark, target, "seasons"),
+                               load_ops.max_id(games, "game_id") + 1)
+    write_table(kept.select(*games.columns).unionByName(added.select(*games.columns)), target, "games")
+    columns = ["action", "game_id", F.col("year").alias("season_year"), "season_type", "home_team", "away_team",
+               "week", "home_score", "away_score", "date", "round"]
+    changes = (kept.filter("changed").withColumn("action", F.lit("updated")).select(*columns)
+               .unionByName(added.withColumn("action", F.lit("added")).select(*columns)))
+    write_table(changes, target, "changes")
+    return spark.read.parquet(table_path(target, "changes"))
+
+
 def duplicate_games(spark: SparkSession, root: str) -> DataFrame:
     """Games stored more than once under different ids."""
     return quality.duplicate_games(read_table(spark, root, "games"))
