@@ -30,6 +30,7 @@ def listing_lines(rows: DataFrame, era_aware: bool = False) -> DataFrame:
     """Bucketed result lines (without positions) from season rows of the feed.
 
     ``rows`` carries season (int), slug, week, page_year, event_pos and the sides.
+    Weeks get their ``bucket_order`` with their positions.
     """
     line = result_line(F.col("home_team"), F.col("home_score"), F.col("away_score"), F.col("away_team"))
     base = rows.select(F.col("season").alias("season_year"), "slug", "week", "page_year", "event_pos",
@@ -37,12 +38,7 @@ def listing_lines(rows: DataFrame, era_aware: bool = False) -> DataFrame:
     regular = base.filter(F.col("slug") == "regular-season").select(
         "season_year", F.lit(REGULAR_SEASON).alias("section"),
         F.coalesce(F.col("week").cast("string"), F.lit(UNKNOWN_WEEK)).alias("bucket"),
-        "week", "page_year", "event_pos", "line")
-    weeks = regular.select("season_year", "bucket", "week").distinct()
-    week_rank = F.dense_rank().over(Window.partitionBy("season_year")
-                                    .orderBy(F.col("week").asc_nulls_last()))
-    weeks = weeks.withColumn("bucket_order", week_rank.cast("int")).drop("week")
-    regular = regular.join(weeks, ["season_year", "bucket"]).drop("week")
+        "page_year", "event_pos", "line", F.lit(None).cast("int").alias("bucket_order"))
     bucket = playoff_bucket(F.col("week"), F.col("season_year"), era_aware)
     post = (base.filter(F.col("slug") == "post-season")
             .select("season_year", F.lit(PLAYOFFS).alias("section"), bucket.alias("bucket"),
@@ -53,8 +49,17 @@ def listing_lines(rows: DataFrame, era_aware: bool = False) -> DataFrame:
 
 
 def positioned_listing(lines: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Number lines within buckets and add one empty row per missing playoff bucket."""
+    """Number lines within buckets and add one empty row per missing playoff bucket.
+
+    Weeks are ranked from the numbered lines, which are stored, so the feed is read once.
+    """
     numbered = number_within_groups(lines, ["season_year", "section", "bucket"], ["page_year", "event_pos"])
+    week_rank = F.dense_rank().over(Window.partitionBy("season_year")
+                                    .orderBy(F.col("bucket").try_cast("int").asc_nulls_last()))
+    weeks = (numbered.filter(F.col("section") == REGULAR_SEASON).select("season_year", "section", "bucket").distinct()
+             .withColumn("_week_rank", week_rank.cast("int")))
+    numbered = (numbered.join(weeks, ["season_year", "section", "bucket"], "left")
+                .withColumn("bucket_order", F.coalesce("bucket_order", "_week_rank")))
     buckets = F.array(*[F.struct(F.lit(b).alias("bucket"), F.lit(i).alias("bucket_order"))
                         for i, b in enumerate(PLAYOFF_BUCKETS, start=1)])
     expected = seasons.select("season_year", F.lit(PLAYOFFS).alias("section"), F.inline(buckets))

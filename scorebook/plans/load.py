@@ -72,7 +72,7 @@ def load(extracted_games: DataFrame, warehouse: Warehouse, load_id: str,
 
         teams = stored_teams.unionByName(warehouse.batch(spark, "teams", load_id))
         seasons = stored_seasons.unionByName(warehouse.batch(spark, "seasons", load_id))
-        first_id = ops.max_id(warehouse.table(spark, "games", hide_load=load_id), "game_id") + 1
+        first_id = warehouse.reserve_game_ids(spark, load_id, valid.count())
         warehouse.write_batch(ops.resolve_games(valid, teams, seasons, first_id), "games", load_id)
     finally:
         batch.unpersist()

@@ -118,6 +118,9 @@ LOAD_REJECT = StructType([
 # Quarantined load rows are stored like the other warehouse tables.
 TABLES["load_rejects"] = LOAD_REJECT
 
+# The highest game id each load may use, so that the next load need not scan the stored games.
+TABLES["game_ids"] = StructType([StructField("highest", LongType())])
+
 # Snapshot document: the three extract outputs in one JSON object. Week is read as
 # text because the document holds a number or the word for an unknown week.
 SNAPSHOT_GAME = StructType([

@@ -38,7 +38,7 @@ class Warehouse:
         """
         columns = TABLES[name].fieldNames()
         parts = []
-        if self.base is not None:
+        if self.base is not None and name != "game_ids":
             parts.append(spark.read.schema(TABLES[name]).parquet(table_path(self.base, name)))
         batches = self._batches(spark, name)
         if batches is not None:
@@ -67,15 +67,31 @@ class Warehouse:
         return batches.filter(F.col(BATCH_COLUMN).startswith(prefix)).select(*TABLES[name].fieldNames())
 
     def reset(self, spark: SparkSession) -> None:
-        """Drop every batch of the three tables, leaving them empty with their declared columns.
+        """Drop every batch of the three tables and all reserved ids, leaving empty tables with their declared columns.
 
         The read-only base is untouched; a warehouse to be rebuilt has none.
         """
-        for name in ("games", "teams", "seasons"):
+        for name in ("games", "teams", "seasons", "game_ids"):
             schema = with_field(TABLES[name], BATCH_COLUMN, StringType())
             (spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(BATCH_COLUMN)
              .parquet(table_path(self.root, name)))
 
+    def reserve_game_ids(self, spark: SparkSession, load_id: str, rows: int) -> int:
+        """Set ``rows`` game ids aside for a load and return the first of them.
+
+        Ids follow the highest one that any other load set aside. Only the first
+        load of a warehouse scans the stored games. A load run again gets the ids
+        it would get on a clean run.
+        """
+        def highest(df: DataFrame, column: str) -> int | None:
+            return df.agg(F.max(column)).first()[0]
+
+        reserved = highest(self.table(spark, "game_ids", hide_load=load_id), "highest")
+        if reserved is None:
+            reserved = highest(self.table(spark, "games", hide_load=load_id), "game_id") or 0
+        self.write_batch(spark.range(1).select(F.lit(reserved + rows).cast("long").alias("highest")), "game_ids", load_id)
+        return reserved + 1
+
     def write_batch(self, df: DataFrame, name: str, load_id: str) -> None:
         """Append ``df`` as batch ``load_id`` of a table, replacing an earlier try of it, even by no rows."""
         (df.select(*TABLES[name].fieldNames()).write.mode("overwrite")
