@@ -4,7 +4,8 @@ Rules are plain column predicates, so validation is a projection over the
 batch, not a join. Keys: new teams and seasons get ids above the stored
 maximum in natural-key order; games get ids above the stored maximum in feed
 order. Games are numbered by ``number_rows``, which never gathers rows into one
-task; the few new clubs and seasons of a load by a plain window. Lookups resolve a name stored under several ids to the smallest.
+task; the few new clubs and seasons of a load by a plain window. Lookups resolve
+a name stored under several ids to the smallest.
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ def load_rejects(extracted: DataFrame) -> DataFrame:
     """One row per broken rule of each extracted row: page_year, event_pos, rule, value."""
     checks = F.array(*[F.struct(F.lit(rule).alias("rule"), bad.alias("bad"), value.cast("string").alias("value"))
                        for rule, bad, value in _rules(extracted.columns)])
-    return (extracted.select("page_year", "event_pos", F.explode(F.filter(checks, lambda c: c["bad"])).alias("c"))
+    # few rows are broken, so only those build their list of rules
+    return (extracted.filter(~passes_rules(extracted.columns))
+            .select("page_year", "event_pos", F.explode(F.filter(checks, lambda c: c["bad"])).alias("c"))
             .select("page_year", "event_pos", F.col("c.rule").alias("rule"), F.col("c.value").alias("value")))
 
 

@@ -80,8 +80,8 @@ class Warehouse:
         """Set ``rows`` game ids aside for a load and return the first of them.
 
         Ids follow the highest one that any other load set aside. Only the first
-        load of a warehouse scans the stored games. A load run again gets the ids
-        it would get on a clean run.
+        load of a warehouse scans the stored games. A stopped load that is run again
+        gets the same ids.
         """
         def highest(df: DataFrame, column: str) -> int | None:
             return df.agg(F.max(column)).first()[0]
