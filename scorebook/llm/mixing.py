@@ -44,7 +44,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     left = F.sum("source_size").over(everything) * share - F.coalesce(
         F.sum("limit").over(by_level.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     level = left / F.sum("weight").over(by_level.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    settled = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
+    # levels only fall after the row that settles, so it has the highest, ties in full_at or not
+    settled = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything)
     return (limits.withColumn("level", level).withColumn("settled", settled)
             .select("source", "source_size",
                     F.least("limit", F.coalesce(F.col("settled") * F.col("weight"), "limit")).alias("target")))

@@ -179,6 +179,14 @@ def test_source_targets(spark):
     assert got == pytest.approx(full | {s: level * weight[s] for s in open_})
 
 
+@pytest.mark.parametrize("sizes, targets", [
+    ((300, 100), (450, 150)), ((1000, 100, 100, 1000), (1450, 200, 200, 1450)),
+])
+def test_source_targets_with_ties(spark, sizes, targets):
+    rows = spark.createDataFrame(list(zip("abcd", sizes)), "source string, source_size long")
+    assert [r.target for r in mixing.source_targets(rows).orderBy("source").collect()] == pytest.approx(targets)
+
+
 def test_mix_comes_near_targets(spark, root):
     rows = mixing.mixed_documents(spark, root).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mixed_documents(spark, root).collect()))
