@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorebook.llm import language, line_dedup, mixing, packing, simhash
-from scorebook.llm.storage import read, written
+from scorebook.llm.storage import read, with_row_key, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +26,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each near-duplicate group: that with the smallest id, one without an id only if all are."""
+    keyed = with_row_key(docs)
+    groups = (simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("_row"), "component_id"))
+    first = (keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row"))
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from scorebook.llm.storage import read, written
+from scorebook.llm.storage import read, with_row_key, written
 
 GRAM_WORDS = 25
 WINDOW_WORDS = 25
@@ -23,15 +23,15 @@ def _lines(docs: DataFrame) -> DataFrame:
     split = F.transform(F.split("text", "\n", -1), lambda line, number: F.struct(
         number.alias("line"), F.xxhash64(F.trim(line)).alias("hash"),
         F.regexp_count(line, F.lit(r"\S+")).alias("words")))
-    placed = docs.select("doc_id", F.posexplode(F.filter(split, lambda line: line["words"] > 0)).alias("place", "_line"))
-    before = Window.partitionBy("doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return (placed.select("doc_id", "place", "_line.*")
+    placed = docs.select("_row", "doc_id", F.posexplode(F.filter(split, lambda line: line["words"] > 0)).alias("place", "_line"))
+    before = Window.partitionBy("_row").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return (placed.select("_row", "doc_id", "place", "_line.*")
             .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))))
 
 
 def _winnowed(lines: DataFrame) -> DataFrame:
-    """(gram, doc_id, place) of the grams that are smallest in some window."""
-    by_words = Window.partitionBy("doc_id").orderBy("before")
+    """(gram, _row, doc_id, place) of the grams that are smallest in some window."""
+    by_words = Window.partitionBy("_row").orderBy("before")
     gram_lines = by_words.rangeBetween(Window.currentRow, GRAM_WORDS - 1)
     ahead = by_words.rangeBetween(Window.currentRow, WINDOW_WORDS - 1)
     behind = by_words.rangeBetween(-(WINDOW_WORDS - 1), Window.currentRow)
@@ -39,29 +39,31 @@ def _winnowed(lines: DataFrame) -> DataFrame:
              .withColumn("span", F.sum("words").over(gram_lines)).where(F.col("span") >= GRAM_WORDS))
     return (grams.withColumn("least", F.min("gram").over(ahead))
             .withColumn("kept", F.max("least").over(behind) == F.col("gram"))
-            .where("kept").select("gram", "doc_id", "place"))
+            .where("kept").select("gram", "_row", "doc_id", "place"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, first_line, last_line, words) of every repeated run, lines counted from 0.
+    """(_row, first_line, last_line, words) of every repeated run, lines counted from 0.
 
-    Runs of one document may overlap. Order among documents is by ``doc_id``.
+    ``docs`` needs _row, doc_id and text. Runs of one document may overlap. Order
+    among documents is by ``doc_id``, null last, and then by ``_row``.
     """
     lines = written(_lines(docs), "lines")
-    kept = _winnowed(lines)
-    first = (kept.groupBy("gram").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+    kept = _winnowed(lines).select("gram", "_row", "place", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "place").alias("at"))
+    first = (kept.groupBy("gram").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("gram", "first"))
-    aligned = (kept.join(first, "gram").where(F.struct("doc_id", "place") > F.col("first"))
-               .select("doc_id", F.col("first.doc_id").alias("earlier"),
+    aligned = (kept.join(first, "gram").where(F.col("at") > F.col("first"))
+               .select("_row", F.col("first._row").alias("earlier"),
                        (F.col("first.place") - F.col("place")).alias("shift")).distinct())
-    earlier = lines.select(F.col("doc_id").alias("earlier"), F.col("place").alias("_place"), F.col("hash").alias("_hash"))
-    agreeing = (lines.join(aligned, "doc_id").withColumn("_place", F.col("place") + F.col("shift"))
+    earlier = lines.select(F.col("_row").alias("earlier"), F.col("place").alias("_place"), F.col("hash").alias("_hash"))
+    agreeing = (lines.join(aligned, "_row").withColumn("_place", F.col("place") + F.col("shift"))
                 .join(earlier, ["earlier", "_place"]).where("hash = _hash"))
-    alignment = ["doc_id", "earlier", "shift"]
+    alignment = ["_row", "earlier", "shift"]
     run = F.col("place") - F.row_number().over(Window.partitionBy(*alignment).orderBy("place"))
     return (agreeing.withColumn("run", run).groupBy(*alignment, "run")
             .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"), F.sum("words").alias("words"))
-            .where(F.col("words") >= GRAM_WORDS).select("doc_id", "first_line", "last_line", "words").distinct())
+            .where(F.col("words") >= GRAM_WORDS).select("_row", "first_line", "last_line", "words").distinct())
 
 
 def without_repeated_runs(docs: DataFrame) -> DataFrame:
@@ -69,20 +71,21 @@ def without_repeated_runs(docs: DataFrame) -> DataFrame:
 
     Every row stays, if need be with an empty text; null texts stay null. Runs of
     ``GRAM_WORDS + WINDOW_WORDS`` or more words always go, runs shorter than
-    ``GRAM_WORDS`` never do. Rows that share a doc_id count as one document, so
-    give each its own. Other columns are kept as they are (``removed_lines`` is replaced).
+    ``GRAM_WORDS`` never do. Each row is a document, also if its doc_id is null or
+    another row has it. Other columns are kept as they are (``removed_lines`` is replaced).
     """
-    runs = repeated_runs(docs).groupBy("doc_id").agg(F.collect_set(F.struct("first_line", "last_line")).alias("_runs"))
-    text = F.split(docs["text"], "\n", -1)
+    keyed = with_row_key(docs)
+    runs = repeated_runs(keyed).groupBy("_row").agg(F.collect_set(F.struct("first_line", "last_line")).alias("_runs"))
+    text = F.split("text", "\n", -1)
     stays = F.filter(text, lambda line, number: ~F.exists("_runs", lambda run: number.between(run["first_line"], run["last_line"])))
-    cut = docs.join(runs, "doc_id", "left").withColumn(
+    cut = keyed.join(runs, "_row", "left").withColumn(
         "_kept", F.when(F.col("_runs").isNotNull(), stays))
     removed = F.coalesce(F.size(text) - F.size("_kept"), F.lit(0)).alias("removed_lines")
-    new_text = F.coalesce(F.array_join("_kept", "\n"), docs["text"]).alias("text")
-    return cut.select(*[new_text if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"], removed)
+    new_text = F.coalesce(F.array_join("_kept", "\n"), F.col("text")).alias("text")
+    return cut.select(*[new_text if c == "text" else c for c in docs.columns if c != "removed_lines"], removed)
 
 
 def deduplicated_documents(spark, root: str) -> DataFrame:
     """Every document's text without repeated runs of lines, and how many lines went."""
-    return without_repeated_runs(read(spark, root, "documents").select("doc_id", "text")).select(
+    return without_repeated_runs(read(spark, root, "documents")).select(
         "doc_id", F.col("removed_lines").cast("long").alias("removed_lines"), "text")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from scorebook.llm.storage import read
+from scorebook.llm.storage import read, with_row_key
 from scorebook.operators.sequence import number_rows
 
 WEIGHTS = (3, 1, 2)
@@ -51,15 +51,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
                     F.least("limit", F.coalesce(F.col("settled") * F.col("weight"), "limit")).alias("target")))
 
 
-def draw_copies(docs: DataFrame, **options) -> DataFrame:
+def draw_copies(docs: DataFrame, also: Sequence[str] = (), **options) -> DataFrame:
     """How often each document enters the mix: doc_id, source, size, source_size, target, copies.
 
     ``docs`` needs doc_id, text and source. Null texts and sources without words
-    are drawn zero times; a null source is a source. Reruns draw the same.
+    are drawn zero times; a null source is a source. Reruns draw the same. Columns
+    named in ``also`` order rows that share size and doc_id, and are returned too.
     """
-    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
+    sizes = docs.select("doc_id", "source", word_count("text").alias("size"), *also)
     # ties in size are broken by a hash, so ids that follow some order don't matter
-    placed = number_rows(sizes, [F.col("source"), F.col("size"), F.xxhash64("doc_id", F.lit(SEED)), F.col("doc_id")],
+    placed = number_rows(sizes, [F.col("source"), F.col("size"), F.xxhash64("doc_id", F.lit(SEED)), F.col("doc_id"), *also],
                          name="place", start=0)
     per_source = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first"))
     targets = source_targets(per_source.select("source", "source_size"), **options)
@@ -71,17 +72,19 @@ def draw_copies(docs: DataFrame, **options) -> DataFrame:
     place, rate = F.col("place") - F.col("first"), F.col("rate")
     copies = F.floor((place + 1) * rate + F.col("shift")) - F.floor(place * rate + F.col("shift"))
     return (placed.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies")))
+            .select("doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"), *also))
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents: every row of ``docs`` as often as drawn, with its columns.
 
-    Rows that share a doc_id are repeated equally often.
+    Each row is drawn on its own, also if its doc_id is null or another row has it.
     """
-    drawn = draw_copies(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return (docs.join(drawn, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    keyed = with_row_key(docs)
+    drawn = (draw_copies(keyed.withColumn("_text", F.xxhash64("text")), also=("_text", "_row"), **options)
+             .where("copies > 0").select("_row", F.col("copies").alias("_copies")))
+    return (keyed.join(drawn, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*docs.columns))
 
 
 def mixed_documents(spark, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorebook.session import shared_root
 
@@ -29,3 +29,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_root(spark)}/scorebook/llm/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with ``_row``, a number of each row's own that stays the same however often ``df`` is read.
+
+    It is a hash of the row's file and place there, so ids may repeat or be null.
+    Anything but a table as read from files is stored first.
+    """
+    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        df = written(df, "rows")
+    return df.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))

@@ -1,6 +1,8 @@
 """Every operator on odd rows, repeated rows, clashing column names and an empty table."""
 
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from scorebook.llm import (language, line_dedup, mixing, neighbours, packing, secrets, simhash, token_counts, toxicity,
                            vector_dedup)
-from tests.llm.rows import SCHEMA, documents, odd_documents
+from tests.llm.rows import SCHEMA, documents, odd_documents, sentence
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 
@@ -56,6 +58,22 @@ def test_pipeline_on_odd_and_empty_tables(spark, scratch_dir):
         assert bool(packed) == bool(rows)
 
 
+def test_pipeline_stages_take_rows_with_repeated_and_null_ids(spark, scratch_dir):
+    rng = random.Random(8)
+    texts = ["\n".join(sentence(rng, 30) for _ in range(3)) for _ in range(5)]
+    # made-up rows: one landed twice, two versions under one id, two without an id, one of them a copy
+    rows = [(i, t, "en", "a", None, "b", "w") for i, t in
+            ((1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[0]), (3, texts[4]))]
+    documents(spark, rows).repartition(3).write.parquet(f"{scratch_dir}/documents.parquet")
+    for docs in (spark.read.parquet(f"{scratch_dir}/documents.parquet"), documents(spark, rows)):
+        kept = corpus_pipeline.remove_near_duplicates(spark, docs, scratch_dir).collect()
+        assert sorted((r.doc_id or 9, r.text) for r in kept) == sorted(zip((1, 2, 2, 9, 3), texts))
+        cut = corpus_pipeline.remove_repeated_lines(spark, docs, scratch_dir).collect()
+        assert sorted((r.doc_id or 9, r.text) for r in cut) == sorted([*zip((1, 2, 2, 9, 3), texts), (1, ""), (9, "")])
+        mixed = Counter((r.doc_id, r.text) for r in mixing.mix(docs, weights=(1,), share=2).collect())
+        assert mixed == Counter({k: 2 * n for k, n in Counter((r[0], r[1]) for r in rows).items()})
+
+
 def test_vectors(spark):
     schema = "vec_id long, embedding array<double>, label int"
     rows = [(1, None, 0), (2, [0.0, 0.0], 0), (3, [float("nan"), 1.0], 0), (4, [None, 1.0], 0), (5, [1e-200, 0.0], 0),
