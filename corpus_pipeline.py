@@ -15,7 +15,10 @@ from scorebook.llm.storage import read, with_row_key, written
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
-    found = language.language("text", language.fit_language_model(docs))
+    model = language.fit_language_model(docs)
+    if model is None:  # no labels to learn from, so any text with letters may be in a language
+        return docs.where(language.has_letters("text"))
+    found = language.language("text", model)
     return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 

@@ -120,12 +120,12 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame) -> LanguageModel | None:
     """Learn from a bounded sample of documents with a known ``lang``; None without any."""
-    rows = (class_sample(docs.where(_has_letters("text")), "lang", TRAINING_DOCS_PER_LANGUAGE)
+    rows = (class_sample(docs.where(has_letters("text")), "lang", TRAINING_DOCS_PER_LANGUAGE)
             .select("text", "lang").orderBy("doc_id").collect())
     return LanguageModel.fit([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
-def _has_letters(text: str) -> Column:
+def has_letters(text: str) -> Column:
     return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
@@ -148,7 +148,7 @@ def language(text: str, model: LanguageModel | None) -> Column:
             scores.append(sure)
         return pd.DataFrame({"lang_pred": labels, "score": np.concatenate(scores or [np.empty(0)])})
 
-    return F.when(_has_letters(text), predict(text)).otherwise(unknown)
+    return F.when(has_letters(text), predict(text)).otherwise(unknown)
 
 
 def document_languages(spark, root: str) -> DataFrame:

@@ -74,6 +74,14 @@ def test_pipeline_stages_take_rows_with_repeated_and_null_ids(spark, scratch_dir
         assert mixed == Counter({k: 2 * n for k, n in Counter((r[0], r[1]) for r in rows).items()})
 
 
+def test_pipeline_keeps_unlabelled_documents(spark, scratch_dir):
+    rows = [(i, t, None, "a", None, "b", "w") for i, t in enumerate(("Some plain words", None, "12 34 !!", "Другие слова"))]
+    documents(spark, rows).write.parquet(f"{scratch_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, scratch_dir).collect()} == {0, 3}
+    assert corpus_pipeline.run(spark, scratch_dir).count() > 0
+
+
 def test_vectors(spark):
     schema = "vec_id long, embedding array<double>, label int"
     rows = [(1, None, 0), (2, [0.0, 0.0], 0), (3, [float("nan"), 1.0], 0), (4, [None, 1.0], 0), (5, [1e-200, 0.0], 0),
