@@ -1,11 +1,10 @@
 """Removal of runs of lines that an earlier document, or the same one, already holds.
 
-Each line starts a gram: it and the lines after it up to ``GRAM_WORDS`` words.
-Winnowing keeps the smallest gram hash of every window of ``WINDOW_WORDS`` words,
-so two texts that share a run of ``GRAM_WORDS + WINDOW_WORDS`` words in whole
-lines keep a gram in common. A kept gram that occurred before lines its document
-up with the first occurrence; the lines that agree along this alignment, before
-and after the gram, are one repeated run. The first occurrence always stays.
+A gram is the shortest run of lines from a line onwards, or up to a line, that
+has ``GRAM_WORDS`` words. Every gram but its first occurrence is cut. Each line
+of a repeated run of ``GRAM_WORDS`` or more words lies in a gram within that run,
+so the whole run goes, whichever documents hold parts of it. The first
+occurrence of every line stays.
 """
 
 from __future__ import annotations
@@ -15,63 +14,62 @@ from pyspark.sql import DataFrame, Window, functions as F
 from scorebook.llm.storage import read, with_row_key, written
 
 GRAM_WORDS = 25
-WINDOW_WORDS = 25
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with words: number within its text, place among such lines, hash, words, words before."""
+    """One row per line with words: number within its text, place among such lines, hash, words, words before and up to it."""
     split = F.transform(F.split("text", "\n", -1), lambda line, number: F.struct(
         number.alias("line"), F.xxhash64(F.trim(line)).alias("hash"),
         F.regexp_count(line, F.lit(r"\S+")).alias("words")))
     placed = docs.select("_row", "doc_id", F.posexplode(F.filter(split, lambda line: line["words"] > 0)).alias("place", "_line"))
-    before = Window.partitionBy("_row").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return (placed.select("_row", "doc_id", "place", "_line.*")
-            .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))))
-
-
-def _winnowed(lines: DataFrame) -> DataFrame:
-    """(gram, _row, doc_id, place) of the grams that are smallest in some window."""
-    by_words = Window.partitionBy("_row").orderBy("before")
-    gram_lines = by_words.rangeBetween(Window.currentRow, GRAM_WORDS - 1)
-    ahead = by_words.rangeBetween(Window.currentRow, WINDOW_WORDS - 1)
-    behind = by_words.rangeBetween(-(WINDOW_WORDS - 1), Window.currentRow)
-    grams = (lines.withColumn("gram", F.xxhash64(F.collect_list("hash").over(gram_lines)))
-             .withColumn("span", F.sum("words").over(gram_lines)).where(F.col("span") >= GRAM_WORDS))
-    return (grams.withColumn("least", F.min("gram").over(ahead))
-            .withColumn("kept", F.max("least").over(behind) == F.col("gram"))
-            .where("kept").select("gram", "_row", "doc_id", "place"))
+    so_far = Window.partitionBy("_row").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (placed.select("_row", "doc_id", "place", "_line.*").withColumn("end", F.sum("words").over(so_far))
+            .withColumn("before", F.col("end") - F.col("words")))
+
+
+def _grams(lines: DataFrame) -> DataFrame:
+    """(_row, doc_id, gram, first, last, first_line, last_line) of every gram; first and last are places."""
+    ahead = Window.partitionBy("_row").orderBy("before").rangeBetween(Window.currentRow, GRAM_WORDS - 1)
+    behind = Window.partitionBy("_row").orderBy("end").rangeBetween(-(GRAM_WORDS - 1), Window.currentRow)
+    found = (lines.withColumn("onwards", F.struct(
+        F.xxhash64(F.collect_list("hash").over(ahead)).alias("gram"), F.col("place").alias("first"),
+        F.max("place").over(ahead).alias("last"), F.col("line").alias("first_line"), F.max("line").over(ahead).alias("last_line")))
+        .withColumn("words_onwards", F.sum("words").over(ahead))
+        .withColumn("up_to", F.struct(
+            F.xxhash64(F.collect_list("hash").over(behind)).alias("gram"), F.min("place").over(behind).alias("first"),
+            F.col("place").alias("last"), F.min("line").over(behind).alias("first_line"), F.col("line").alias("last_line")))
+        .withColumn("words_up_to", F.sum("words").over(behind)))
+    # a gram up to a line that is long enough only with this line is also one from its first line onwards
+    grams = F.array_compact(F.array(F.when(F.col("words_onwards") >= GRAM_WORDS, F.col("onwards")),
+                                    F.when(F.col("words_up_to") - F.col("words") >= GRAM_WORDS, F.col("up_to"))))
+    return found.select("_row", "doc_id", F.explode(grams).alias("_gram")).select("_row", "doc_id", "_gram.*")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(_row, first_line, last_line, words) of every repeated run, lines counted from 0.
+    """(_row, first_line, last_line) of every repeated run, lines counted from 0.
 
-    ``docs`` needs _row, doc_id and text. Runs of one document may overlap. Order
-    among documents is by ``doc_id``, null last, and then by ``_row``.
+    ``docs`` needs _row, doc_id and text. Order among documents is by ``doc_id``,
+    null last, and then by ``_row``.
     """
-    lines = written(_lines(docs), "lines")
-    kept = _winnowed(lines).select("gram", "_row", "place", F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "place").alias("at"))
-    first = (kept.groupBy("gram").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("gram", "first"))
-    aligned = (kept.join(first, "gram").where(F.col("at") > F.col("first"))
-               .select("_row", F.col("first._row").alias("earlier"),
-                       (F.col("first.place") - F.col("place")).alias("shift")).distinct())
-    earlier = lines.select(F.col("_row").alias("earlier"), F.col("place").alias("_place"), F.col("hash").alias("_hash"))
-    agreeing = (lines.join(aligned, "_row").withColumn("_place", F.col("place") + F.col("shift"))
-                .join(earlier, ["earlier", "_place"]).where("hash = _hash"))
-    alignment = ["_row", "earlier", "shift"]
-    run = F.col("place") - F.row_number().over(Window.partitionBy(*alignment).orderBy("place"))
-    return (agreeing.withColumn("run", run).groupBy(*alignment, "run")
-            .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"), F.sum("words").alias("words"))
-            .where(F.col("words") >= GRAM_WORDS).select("_row", "first_line", "last_line", "words").distinct())
+    grams = written(_grams(_lines(docs)), "grams")
+    at = F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "first")
+    earliest = (grams.groupBy("gram").agg(F.min(at).alias("earliest"), F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select("gram", "earliest"))
+    repeated = grams.join(earliest, "gram").where(at > F.col("earliest")).select(
+        "_row", "first", "last", "first_line", "last_line")
+    by_place = Window.partitionBy("_row").orderBy("first", "last")
+    reached = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    return (repeated.withColumn("starts", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
+            .withColumn("run", F.sum("starts").over(by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("_row", "run").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
+            .drop("run"))
 
 
 def without_repeated_runs(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated runs cut from ``text``, and ``removed_lines``.
 
     Every row stays, if need be with an empty text; null texts stay null. Runs of
-    ``GRAM_WORDS + WINDOW_WORDS`` or more words always go, runs shorter than
-    ``GRAM_WORDS`` never do. Each row is a document, also if its doc_id is null or
+    ``GRAM_WORDS`` or more words in whole lines always go, shorter ones never do. Each row is a document, also if its doc_id is null or
     another row has it. Other columns are kept as they are (``removed_lines`` is replaced).
     """
     keyed = with_row_key(docs)

@@ -163,6 +163,19 @@ def test_line_dedup_keeps_first_and_leaves_no_long_run(spark):
     assert sum(r.text.split("\n").count(short) for r in kept.values()) > 1  # a short line alone may repeat
 
 
+def test_line_dedup_cuts_whole_passage_after_a_short_quote(spark):
+    rng, texts, quotes = random.Random(9), [], []
+    for _ in range(40):
+        passage = [sentence(rng, 10) for _ in range(6)]
+        quotes.append("\n".join(passage[1:5]))
+        texts.append("\n".join(passage))
+    own = [sentence(rng, 10) for _ in texts]
+    rows = quotes + texts + quotes + [f"{a}\n{b}" for a, b in zip(own, texts)]
+    docs = documents(spark, [(i, t, None, None, None, None, None) for i, t in enumerate(rows)])
+    kept = [r.text for r in line_dedup.without_repeated_runs(docs).orderBy("doc_id").collect()]
+    assert kept[:40] == quotes and kept[80:] == [""] * 40 + own
+
+
 def test_source_targets(spark):
     sizes = [("a", 100), ("b", 1000), ("c", 50), (None, 850), ("z", 0)]
     got = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()}
