@@ -122,7 +122,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     and kind, by start and then rule. Null and empty texts have none.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    joined = texts.join(candidates(texts, rules), "doc_id", "left")
+    # rows without an id share their candidates; matching the rules tells them apart
+    found = candidates(texts, rules).select(F.col("doc_id").alias("_id"), "kinds")
+    joined = texts.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     spans = F.flatten(F.array(*[_spans(rule, order) for order, rule in enumerate(rules)]))
     return joined.select("doc_id", F.array_sort(spans).alias("spans"))
 

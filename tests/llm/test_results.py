@@ -134,6 +134,13 @@ def test_secrets_equal_scan(spark, root):
         assert [(s.start, s.order, s.end) for s in row.spans] == scan(row.text)
 
 
+def test_secrets_of_rows_without_an_id(spark):
+    made_up = ["password = abcdef1", "AKIA" + "Q7" * 9, "nothing here"]  # none of these is a real credential
+    docs = documents(spark, [(None, t, None, None, None, None, None) for t in made_up])
+    found = [[s.kind for s in r.spans] for r in secrets.find_secrets(docs).collect()]
+    assert sorted(found) == [[], ["access"], ["assign"]]
+
+
 def test_every_match_satisfies_its_trigram_query():
     assert secrets.trigram_query(r"[0-9a-f]{24,}") == []
     assert secrets.trigram_query("AKIA[A-Z0-9]{16,}") == [frozenset({"aki", "kia"})]
