@@ -31,12 +31,27 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` if it is a table as read from files, and else a stored copy of it."""
+    is_table = df._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LogicalRelation"
+    return df if is_table else written(df, "rows")
+
+
 def with_row_key(df: DataFrame) -> DataFrame:
     """``df`` with ``_row``, a number of each row's own that stays the same however often ``df`` is read.
 
     It is a hash of the row's file and place there, so ids may repeat or be null.
     Anything but a table as read from files is stored first.
     """
-    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
-        df = written(df, "rows")
-    return df.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    return _stored(df).select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+
+
+def with_row_place(df: DataFrame) -> DataFrame:
+    """The columns of ``df`` as struct ``row``, with the row's ``file`` (a hash of its path) and ``place`` there.
+
+    Both together name a row however often ``df`` is read, and however its columns
+    are called. Anything but a table as read from files is stored first.
+    """
+    df = _stored(df)
+    return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
+                     F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
