@@ -33,28 +33,28 @@ def leaf_digest(**changed: Column) -> Column:
 
 
 def ranked_leaves(documents: DataFrame, also: dict[str, Column] | None = None) -> DataFrame:
-    """(tree, rank, doc_id, leaf) of every row, with the columns ``also`` names.
+    """(tree, size, rank, doc_id, leaf) of every row, with the columns ``also`` names.
 
     ``tree`` counts sources from 0, null first, then by their UTF-8 bytes; ``rank``
-    counts the rows of a source from 0 by doc_id, null first, and then by digest.
+    counts the rows of a source, ``size`` in all, from 0 by doc_id, null first, and
+    then by digest.
     """
     leaves = documents.select("source", "doc_id", leaf_digest().alias("leaf"),
                               *[value.alias(name) for name, value in (also or {}).items()])
     placed = number_rows(written(leaves, "leaves"), [F.col("source").asc_nulls_first(), F.col("doc_id").asc_nulls_first(),
                                                      "leaf"], name="place", start=0)
-    sources = placed.groupBy("source").agg(F.min("place").alias("first"))
+    sources = placed.groupBy("source").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
     trees = number_rows(sources, ["first"], name="tree", start=0).withColumnRenamed("source", "_source")
     return written(placed.join(trees, F.col("source").eqNullSafe(F.col("_source")))
-                   .select("tree", (F.col("place") - F.col("first")).alias("rank"), "doc_id", "leaf", *(also or {})),
+                   .select("tree", "size", (F.col("place") - F.col("first")).alias("rank"), "doc_id", "leaf", *(also or {})),
                    "ranked-leaves")
 
 
 def _build(nodes: DataFrame, records: list[DataFrame]) -> DataFrame:
-    """(tree, digest, height) of each tree's root over ``nodes`` (tree, rank, digest); adds its inner nodes to ``records``."""
-    sizes = nodes.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
-    level = nodes.join(sizes, "tree")
+    """(tree, digest, height) of each tree's root over ``nodes`` (tree, size, rank, digest); adds its inner nodes to ``records``."""
+    level = nodes
     roots = level.where("size = 1").select("tree", "digest", F.lit(0).alias("height"))
-    largest, height = sizes.agg(F.max("size")).first()[0] or 0, 0
+    largest, height = nodes.agg(F.max("size")).first()[0] or 0, 0
     while largest > 1:
         height += 1
         level = written(
@@ -78,8 +78,10 @@ class Manifest:
 
     def __init__(self, leaves: DataFrame):
         records: list[DataFrame] = []
-        self.sources = written(_build(leaves.select("tree", "rank", F.col("leaf").alias("digest")), records), "subroots")
-        top = _build(self.sources.select(F.lit(0).alias("tree"), F.col("tree").alias("rank"), "digest"), records).first()
+        self.sources = written(_build(leaves.select("tree", "size", "rank", F.col("leaf").alias("digest")), records), "subroots")
+        subroots = self.sources.select(F.lit(0).alias("tree"), F.lit(self.sources.count()).alias("size"),
+                                       F.col("tree").alias("rank"), "digest")
+        top = _build(subroots, records).first()
         self.root, self.height = (top.digest, top.height) if top else (None, 0)
         found = leaves.sparkSession.createDataFrame([], "digest string, children array<string>")
         for record in records:
