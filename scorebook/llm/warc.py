@@ -23,7 +23,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from scorebook.llm.storage import read, with_row_place, written
 from scorebook.session import shared_root
@@ -130,14 +130,30 @@ def _compressed(dictionary: bytes, date: str):
     return frames
 
 
-def _dictionary(records: DataFrame, date: str) -> bytes:
-    """A dictionary built from a bounded sample of the records; empty if they are too few or too short for one."""
-    length = F.octet_length("payload")
-    spread = F.pmod(F.xxhash64("record_id", F.lit(7)), F.greatest(length - SAMPLE_BYTES + 1, F.lit(1)))
-    piece = F.substring("payload", (spread + 1).cast("int"), F.lit(SAMPLE_BYTES))
-    sample = (records.where(F.col("refers_to").isNull()).withColumn("payload", piece)
-              .orderBy(F.xxhash64("record_id"), "record_id").limit(SAMPLE_RECORDS).collect())
-    samples = [_record(*[bytes(v) if isinstance(v, bytearray) else v for v in row], date) for row in sample]
+def _payload() -> Column:
+    return F.coalesce(F.col("row.html").cast("binary"), F.lit(b""))
+
+
+def _record_id() -> Column:
+    return F.concat(F.lit("urn:page:"), F.coalesce(F.col("row.page_id").cast("string"), F.lit("")), F.lit(":"),
+                    F.lower(F.hex("file")), F.lit("-"), F.col("place"))
+
+
+def _dictionary(rows: DataFrame, payloads: int, date: str) -> bytes:
+    """A dictionary built from about ``SAMPLE_RECORDS`` of the ``payloads`` different payloads, picked by digest.
+
+    It is empty if they are too few or too short for one.
+    """
+    digest, length = F.sha2(_payload(), 256), F.octet_length(_payload())
+    spread = F.pmod(F.xxhash64("place"), F.greatest(length - SAMPLE_BYTES + 1, F.lit(1)))
+    share = int(min(1.0, SAMPLE_RECORDS / max(1, payloads)) * (1 << 62))
+    record = F.struct(_record_id().alias("record_id"), F.col("row.url").alias("url"), length.alias("size"),
+                      F.substring(_payload(), (spread + 1).cast("int"), F.lit(SAMPLE_BYTES)).alias("payload"))
+    sample = (rows.select(digest.alias("digest"), record.alias("record"))
+              .where(F.pmod(F.xxhash64("digest"), F.lit(1 << 62)) <= share)
+              .groupBy("digest").agg(F.min("record").alias("record")).orderBy("digest").collect())
+    samples = [_record(r.record.record_id, r.record.url, r.digest, r.record["size"], None, bytes(r.record.payload), date)
+               for r in sample]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 8)
     try:
         return zstandard.train_dictionary(size, samples, k=512, d=8).as_bytes()
@@ -145,30 +161,18 @@ def _dictionary(records: DataFrame, date: str) -> bytes:
         return b""
 
 
-def _records(pages: DataFrame) -> DataFrame:
-    """The fields of each page's record: all of ``_RECORD_FIELDS``, the payload only where it is to be archived.
+def _revisits(facts: DataFrame) -> DataFrame:
+    """(file, place, refers_to) of the pages whose payload another record holds.
 
-    Which pages share a payload is settled on a narrow table of digests. A payload
-    that many pages share is one row on one side of each join, so its pages can
-    spread over tasks.
+    ``facts`` is a narrow table, so texts stay where they are. A payload that many
+    pages share is one row on one side of the join, so its pages can spread over tasks.
     """
-    rows = with_row_place(pages)
-    payload = F.coalesce(F.col("row.html").cast("binary"), F.lit(b""))
-    record_id = F.concat(F.lit("urn:page:"), F.coalesce(F.col("row.page_id").cast("string"), F.lit("")), F.lit(":"),
-                         F.lower(F.hex("file")), F.lit("-"), F.col("place"))
-    facts = written(rows.select("file", "place", F.col("row.page_id").alias("page_id"), record_id.alias("record_id"),
-                                F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size")),
-                    "payload-digests")
     by_id = F.struct(F.col("page_id").isNull(), "page_id", "record_id")
     shared = (facts.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest")
               .agg(F.min(by_id).alias("_first"), F.count(F.lit(1)).alias("_pages")).where("_pages > 1")
               .select("digest", F.col("_first.record_id").alias("refers_to")))
-    revisits = (facts.join(shared, "digest").where(F.col("record_id") != F.col("refers_to"))
-                .select("file", "place", "refers_to"))
-    return (rows.join(revisits, ["file", "place"], "left")
-            .select(record_id.alias("record_id"), F.col("row.url").alias("url"), F.sha2(payload, 256).alias("digest"),
-                    F.octet_length(payload).cast("long").alias("size"), "refers_to",
-                    F.when(F.col("refers_to").isNull(), payload).otherwise(F.lit(b"")).alias("payload")))
+    return (facts.join(shared, "digest").where(F.col("record_id") != F.col("refers_to"))
+            .select("file", "place", "refers_to"))
 
 
 def write_archives(pages: DataFrame, path: str, archived_at: datetime.datetime | None = None) -> None:
@@ -181,8 +185,17 @@ def write_archives(pages: DataFrame, path: str, archived_at: datetime.datetime |
     record's id. Other columns are left out. No rows give no records.
     """
     date = (archived_at or datetime.datetime.now(datetime.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = _records(pages)
-    frames = records.mapInArrow(_compressed(_dictionary(records, date), date), "frame binary")
+    rows = with_row_place(pages)
+    facts = written(rows.select("file", "place", F.col("row.page_id").alias("page_id"), _record_id().alias("record_id"),
+                                F.sha2(_payload(), 256).alias("digest"), F.octet_length(_payload()).alias("size")), "payload-digests")
+    dictionary = _dictionary(rows, facts.agg(F.approx_count_distinct("digest")).first()[0], date)
+    # stored first, so that Spark knows its size and need not shuffle the pages for a few revisits
+    revisits = written(_revisits(facts), "revisits")
+    records = (rows.join(revisits, ["file", "place"], "left")
+               .select(_record_id().alias("record_id"), F.col("row.url").alias("url"), F.sha2(_payload(), 256).alias("digest"),
+                       F.octet_length(_payload()).alias("size"), "refers_to",
+                       F.when(F.col("refers_to").isNull(), _payload()).otherwise(F.lit(b"")).alias("payload")))
+    frames = records.mapInArrow(_compressed(dictionary, date), "frame binary")
     (frames.select(F.col("frame").cast("string")).write.option("lineSep", _BETWEEN_FRAMES)
      .option("maxRecordsPerFile", 0).text(path))
 
