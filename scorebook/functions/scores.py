@@ -13,8 +13,8 @@ def is_digits(text: Column) -> Column:
 
 
 def score_ok(score: Column) -> Column:
-    """A score is loadable when it is null or digits once surrounding spaces go."""
-    return score.isNull() | is_digits(F.trim(score))
+    """A score is loadable when it is null, or digits once surrounding spaces go and within the range of an integer."""
+    return score.isNull() | parse_score(score).isNotNull()
 
 
 def parse_score(score: Column) -> Column:

@@ -116,14 +116,14 @@ def extract_games(events: DataFrame, page_status: DataFrame,
     Rows keep their season text exactly as sent, their positional sides and
     raw scores, a week and a round; the all-star game is left out. Repeated
     landed rows stay separate games, as in the feed. ``with_date`` adds the
-    kickoff as the feed writes it (``landed_date``), ``with_landing`` when the
-    row was landed (``landed_at``).
+    kickoff as the feed writes it (``landed_date``), ``with_landing`` the event and
+    when the row was landed (``event_id``, ``landed_at``).
     """
     rows = select_season_rows(events, page_status, seasons).filter(~F.col("dropped"))
     return rows.select(
         "season_year", F.col("slug").alias("season_type"), "home_team", "away_team",
         "home_score", "away_score", "week", "round_type", "page_year", "event_pos",
-        *(["landed_date"] if with_date else []), *(["landed_at"] if with_landing else []))
+        *(["landed_date"] if with_date else []), *(["event_id", "landed_at"] if with_landing else []))
 
 
 def event_round_labels(events: DataFrame) -> DataFrame:
@@ -184,15 +184,18 @@ def drop_reasons(events: DataFrame, page_status: DataFrame, seasons: Iterable[in
 def repeated_events(events: DataFrame) -> DataFrame:
     """Events landed more than once: row and page counts, and whether all copies are equal.
 
-    Copies are compared by a SHA-256 of the whole row, so one aggregate with
-    partial sums does it and no nested row is shuffled. JSON keeps null fields,
-    so a missing value differs from an empty one.
+    Events are counted first and only rows of repeated ones are compared, by a
+    SHA-256 of the whole row, so that no nested row is shuffled for events that
+    landed once. JSON keeps null fields, so a missing value differs from an empty
+    one, and gets timestamps as microseconds, which its own format would cut.
     """
-    whole = F.sha2(F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"}), 256)
-    return (events.select("event_id", "page_year", whole.alias("_row")).groupBy("event_id")
+    repeated = (events.groupBy("event_id").agg(F.count(F.lit(1)).alias("landed_rows")).filter(F.col("landed_rows") > 1))
+    exact = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in events.dtypes]
+    whole = F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)
+    return (events.join(repeated.select("event_id"), "event_id", "left_semi")
+            .select("event_id", "page_year", whole.alias("_row")).groupBy("event_id")
             .agg(F.count(F.lit(1)).alias("landed_rows"), F.size(F.collect_set("page_year")).cast("long").alias("pages"),
-                 (F.min("_row") == F.max("_row")).alias("identical"))
-            .filter(F.col("landed_rows") > 1))
+                 (F.min("_row") == F.max("_row")).alias("identical")))
 
 
 def round_counts(games: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ by franchise, so a club that plays a tenth of all games does not become one task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from scorebook.constants import PLAYOFF_ROUNDS, REGULAR_SEASON, SUPER_BOWL
 from scorebook.functions.scores import parse_kickoff
 from scorebook.functions.text import folded, year_list
+from scorebook.operators.running import over_last_rows
 from scorebook.operators.sequence import number_within_groups
 
 
@@ -70,7 +71,11 @@ def dated_franchise_log(valid: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     games = valid.select(parse_kickoff(F.col("landed_date")).alias("kickoff"), "home_team", "away_team",
                          F.col("home_points").alias("home_score"), F.col("away_points").alias("away_score"))
-    games = games.dropna(subset=["kickoff", "home_score", "away_score"]).distinct()
+    return _by_franchise(games.dropna(subset=["kickoff", "home_score", "away_score"]).distinct(), aliases)
+
+
+def _by_franchise(games: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Games with raw names and scores as one row per distinct franchise."""
     home = aliases.select(F.col("name").alias("home_team"), F.col("franchise").alias("_home"))
     away = aliases.select(F.col("name").alias("away_team"), F.col("franchise").alias("_away"))
     named = games.join(home, "home_team", "left").join(away, "away_team", "left")
@@ -78,6 +83,49 @@ def dated_franchise_log(valid: DataFrame, aliases: DataFrame) -> DataFrame:
                          .withColumn("away_franchise", F.coalesce("_away", "away_team")))
 
 
+GAME_ORDER = ["kickoff", "home_team", "away_team", "home_score", "away_score"]
+
+
+def franchise_form(log: DataFrame, games: int = 10) -> DataFrame:
+    """Every game of ``dated_franchise_log`` with its franchise's wins in the last ``games`` games, this one included.
+
+    Seasons and renames don't start the count anew; the first games of a franchise
+    have fewer before them (``last_games``).
+    """
+    sums = {"last_games": F.count(F.lit(1)), "last_wins": F.sum("win")}
+    return (over_last_rows(log.select("franchise", "win", *GAME_ORDER), ["franchise"], GAME_ORDER, games, sums, "game_no")
+            .select("franchise", "game_no", "kickoff", "home_team", "away_team", "win", "last_games", "last_wins"))
+
+
+def schedule_conflicts(valid: DataFrame, aliases: DataFrame, hours: int = 72) -> DataFrame:
+    """Games of a franchise less than ``hours`` apart from another of its games, with the nearest one.
+
+    ``valid`` holds feed rows that pass the load rules, with ``landed_date``. Games
+    alike in kickoff and names are one. Kickoffs are counted first; each count then
+    goes to the time bin it is in and to those beside it, where a sliding frame
+    finds all that are near. Kickoffs have whole minutes, so a frame has at most
+    two rows for every minute of ``hours``, however many games there are.
+    """
+    games = (valid.select(parse_kickoff(F.col("landed_date")).alias("kickoff"), "home_team", "away_team",
+                          F.lit(None).cast("int").alias("home_score"), F.lit(None).cast("int").alias("away_score"))
+             .filter(F.col("kickoff").isNotNull()).distinct())
+    played = _by_franchise(games, aliases).select("franchise", "kickoff", "home_team", "away_team")
+    seconds, width = F.unix_seconds("kickoff"), hours * 3600
+    counts = (played.groupBy("franchise", "kickoff").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("second", seconds).withColumn("own", F.floor(F.col("second") / width))
+              .withColumn("bin", F.explode(F.array(F.col("own") - 1, F.col("own"), F.col("own") + 1))))
+    by_time = Window.partitionBy("franchise", "bin").orderBy("second")
+    before, after = F.lag("second").over(by_time), F.lead("second").over(by_time)
+    near = F.sum("n").over(by_time.rangeBetween(1 - width, width - 1)) - 1
+    nearest = (F.when(F.col("n") > 1, F.col("second"))
+               .when(after.isNull() | (F.col("second") - before <= after - F.col("second")), before).otherwise(after))
+    found = (counts.select("franchise", "kickoff", "own", "bin", near.alias("conflicts"),
+                           F.timestamp_seconds(nearest).alias("nearest_kickoff"))
+             .filter((F.col("own") == F.col("bin")) & (F.col("conflicts") > 0)))
+    return played.join(found, ["franchise", "kickoff"]).select(
+        "franchise", "kickoff", "home_team", "away_team", "conflicts", "nearest_kickoff")
+
+
 def longest_win_streaks(log: DataFrame) -> DataFrame:
     """Longest run of wins per franchise by kickoff, the earliest of equally long ones.
 
@@ -85,8 +133,7 @@ def longest_win_streaks(log: DataFrame) -> DataFrame:
     games not won before it, which all wins of one streak share. Both places come
     from distributed numberings, so a club with most of the games is no single task.
     """
-    order = ["kickoff", "home_team", "away_team", "home_score", "away_score"]
-    games = number_within_groups(log.select("franchise", "win", *order), ["franchise"], order, "_game")
+    games = number_within_groups(log.select("franchise", "win", *GAME_ORDER), ["franchise"], GAME_ORDER, "_game")
     wins = number_within_groups(games.filter(F.col("win") == 1).select("franchise", "kickoff", "_game"),
                                 ["franchise"], ["_game"], "_win")
     streaks = (wins.groupBy("franchise", (F.col("_game") - F.col("_win")).alias("_not_won"))

@@ -100,17 +100,20 @@ def resolve_games(valid: DataFrame, teams: DataFrame, seasons: DataFrame, first_
     Games are dated by ``landed_date`` where rows carry it, and else 1970-01-01
     00:00 UTC. Rows alike in feed order follow the remaining columns.
     """
+    undated = F.timestamp_seconds(F.lit(0))
+    date = F.coalesce(parse_kickoff(F.col("landed_date")), undated) if "landed_date" in valid.columns else undated
+    games = valid.select("season_year", "year", "season_type", "page_year", "event_pos", "home_team", "away_team",
+                         "home_points", "away_points", date.alias("date"), "week", "round_type")
+    # every name and season of a valid row is stored by now, so the lookups neither drop nor repeat numbered games
+    numbered = number_rows(games, [
+        "season_year", "page_year", "event_pos", "season_type", "home_team", "away_team", "home_points",
+        "away_points", "date", "week", "round_type"], name="game_id", start=first_game_id)
     tk = team_keys(teams)
     home = tk.select(F.col("name").alias("home_team"), F.col("team_id").alias("home_team_id"))
     away = tk.select(F.col("name").alias("away_team"), F.col("team_id").alias("away_team_id"))
     sk = season_keys(seasons).withColumnRenamed("type", "season_type")
-    resolved = (valid.join(sk, ["year", "season_type"]).join(home, "home_team").join(away, "away_team"))
-    undated = F.timestamp_seconds(F.lit(0))
-    date = F.coalesce(parse_kickoff(F.col("landed_date")), undated) if "landed_date" in valid.columns else undated
-    numbered = number_rows(resolved.withColumn("date", date), [
-        "season_year", "page_year", "event_pos", "season_id", "home_team_id", "away_team_id", "home_points",
-        "away_points", "date", "week", "round_type"], name="game_id", start=first_game_id)
-    return numbered.select(
+    resolved = numbered.join(sk, ["year", "season_type"]).join(home, "home_team").join(away, "away_team")
+    return resolved.select(
         "game_id", "season_id", "home_team_id", "away_team_id",
         F.col("home_points").alias("home_score"), F.col("away_points").alias("away_score"),
         "date", "week", F.col("round_type").alias("round"))

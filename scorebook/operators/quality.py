@@ -77,6 +77,31 @@ def check_foreign_keys(games: DataFrame, teams: DataFrame, seasons: DataFrame) -
             .select("game_id", "column_name", "value").distinct())
 
 
+GAME_VALUES = ["season_year", "season_type", "home_team", "away_team", "week", "home_score", "away_score", "round"]
+
+
+def count_differences(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Games (by ``GAME_VALUES``, nulls alike) that one side holds more often than the other, with both numbers.
+
+    One aggregate over both sides: rows of common games collapse before they are shuffled.
+    """
+    sides = [side.select(*GAME_VALUES, F.lit(int(side is feed)).alias("_feed")) for side in (feed, stored)]
+    return (sides[0].unionByName(sides[1]).groupBy(*GAME_VALUES)
+            .agg(F.count_if(F.col("_feed") == 1).alias("feed_games"), F.count_if(F.col("_feed") == 0).alias("stored_games"))
+            .filter(F.col("feed_games") != F.col("stored_games")))
+
+
+def games_with_subtotals(games: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Games by season year, season type and round, with every subtotal, from one scan.
+
+    The flags tell a column that a row sums over from one whose value is not known.
+    """
+    known = seasons.select("season_id", F.col("year").alias("season_year"), F.col("type").alias("season_type"))
+    summed = {"all_years": "season_year", "all_types": "season_type", "all_rounds": "round"}
+    return (games.join(known, "season_id", "left").cube("season_year", "season_type", "round")
+            .agg(*[(F.grouping(c) == 1).alias(flag) for flag, c in summed.items()], F.count(F.lit(1)).alias("games")))
+
+
 def cascade_delete(games: DataFrame, seasons: DataFrame, years) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Remove seasons of the given years and every game of a removed season.
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from scorebook.functions.scores import parse_kickoff
 from scorebook.functions.text import match_line, scoreline_label
+from scorebook.operators.running import so_far
 
 SCORES = ["home_score", "away_score"]
 
@@ -42,6 +44,32 @@ def scoreline_report(requests: DataFrame, frequency: DataFrame) -> DataFrame:
                          (occurrences == 0).alias("never_happened"))
 
 
+def requests_as_of(requests: DataFrame, valid: DataFrame) -> DataFrame:
+    """Each request answered from the feed rows that had landed when it was asked.
+
+    ``valid`` holds feed rows that pass the load rules, with ``landed_date``,
+    ``event_id`` and ``landed_at``. Landings and requests of a scoreline are put into
+    one order of time and the number of games and the latest one run along it, so a
+    request meets only the state just before it, however many games or requests its
+    scoreline has. The latest game is that with the latest kickoff, an unknown one
+    ranking lowest, then by home and away name.
+    """
+    rows = scored(valid.select(
+        F.col("home_points").alias("home_score"), F.col("away_points").alias("away_score"), "event_id",
+        F.col("landed_at").alias("at"), F.struct(parse_kickoff(F.col("landed_date")).alias("kickoff"),
+                                                 "home_team", "away_team").alias("game")))
+    # an event counts from its first landing with the scoreline; later landings can still bring a later game
+    first = rows.groupBy(*SCORES, "event_id").agg(F.min("at").alias("at"))
+    landings = (rows.groupBy(*SCORES, "at").agg(F.max("game").alias("game")).withColumn("new", F.lit(0).cast("long"))
+                .unionByName(first.groupBy(*SCORES, "at").agg(F.count(F.lit(1)).alias("new")), allowMissingColumns=True))
+    asked = requests.select("request_id", *SCORES, F.col("asked_at").alias("at"), F.lit(True).alias("asked"))
+    both = landings.withColumn("asked", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+    answered = so_far(both, SCORES, ["at", "asked", "request_id"], sums={"games": "new"}, highest={"latest": "game"})
+    return answered.filter("asked").select(
+        "request_id", *SCORES, F.col("at").alias("asked_at"), (F.col("games") > 0).alias("happened"), "games",
+        F.col("latest.kickoff").alias("last_kickoff"), "latest.home_team", "latest.away_team")
+
+
 def scoreline_matches(requests: DataFrame, games: DataFrame, seasons: DataFrame, teams: DataFrame) -> DataFrame:
     """Every stored game whose scoreline was asked for, with season year, raw names and a line."""
     asked = requests.select(*SCORES).distinct()

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorebook.operators import franchises as ops
+from scorebook.operators.skyline import skyline
 from scorebook.operators.feed import extract_games
 from scorebook.operators.load import valid_rows
 from scorebook.sources.tables import read_feed, read_page_status, read_table
@@ -42,10 +43,33 @@ def best_season(spark: SparkSession, root: str) -> DataFrame:
     return ops.best_season(ops.franchise_season_stats(_log(spark, root)))
 
 
+def _dated_rows(spark: SparkSession, root: str, seasons: Iterable[int] | None) -> DataFrame:
+    """Feed rows that pass the load rules, with kickoffs."""
+    return valid_rows(extract_games(read_feed(spark, root), read_page_status(spark, root), seasons, with_date=True))
+
+
 def longest_win_streaks(spark: SparkSession, root: str, seasons: Iterable[int] | None = None) -> DataFrame:
     """Each franchise's longest run of wins by kickoff date, from the landed feed."""
-    games = extract_games(read_feed(spark, root), read_page_status(spark, root), seasons, with_date=True)
-    return ops.longest_win_streaks(ops.dated_franchise_log(valid_rows(games), read_table(spark, root, "team_aliases")))
+    return ops.longest_win_streaks(ops.dated_franchise_log(_dated_rows(spark, root, seasons), read_table(spark, root, "team_aliases")))
+
+
+def franchise_form(spark: SparkSession, root: str, seasons: Iterable[int] | None = None, games: int = 10) -> DataFrame:
+    """How many of its last ten games a franchise had won at each of its games, from the landed feed."""
+    log = ops.dated_franchise_log(_dated_rows(spark, root, seasons), read_table(spark, root, "team_aliases"))
+    return ops.franchise_form(log, games)
+
+
+def schedule_conflicts(spark: SparkSession, root: str, seasons: Iterable[int] | None = None, hours: int = 72) -> DataFrame:
+    """Games of the landed feed that are less than three days from another game of the same franchise."""
+    return ops.schedule_conflicts(_dated_rows(spark, root, seasons), read_table(spark, root, "team_aliases"), hours)
+
+
+def skyline_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Franchise seasons that no other beats in wins, win rate and playoff wins at once."""
+    stats = ops.franchise_season_stats(_log(spark, root)).filter(F.col("season_year").isNotNull())
+    rated = stats.select("franchise", "season_year", F.col("wins").cast("long"),
+                         (F.col("wins") / F.col("games")).cast("double").alias("win_rate"), F.col("playoff_wins").cast("long"))
+    return skyline(rated, ["wins", "playoff_wins", "win_rate"])
 
 
 def win_rate_by_season(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorebook.operators import load as load_ops, scorelines as ops
+from scorebook.operators import load as load_ops, margins, scorelines as ops
+from scorebook.operators.feed import extract_games
 from scorebook.plans.feed import extracted
-from scorebook.sources.tables import read_table
+from scorebook.session import job_dir
+from scorebook.sources.tables import read_feed, read_page_status, read_table
 
 
 def _games(spark, root):
@@ -42,6 +44,12 @@ def scoreline_report(spark: SparkSession, root: str) -> DataFrame:
     return scoreline_answer(spark, root).report
 
 
+def scoreline_requests_asof(spark: SparkSession, root: str, seasons: Iterable[int] | None = None) -> DataFrame:
+    """Whether each asked scoreline had happened when it was asked, and in which latest game."""
+    feed = extract_games(read_feed(spark, root), read_page_status(spark, root), seasons, with_date=True, with_landing=True)
+    return ops.requests_as_of(read_table(spark, root, "scoreline_requests"), load_ops.valid_rows(feed))
+
+
 def scoreline_matches(spark: SparkSession, root: str) -> DataFrame:
     return ops.scoreline_matches(read_table(spark, root, "scoreline_requests"), _games(spark, root),
                                  read_table(spark, root, "seasons"), read_table(spark, root, "teams"))
@@ -82,6 +90,29 @@ def missing_scorelines(spark: SparkSession, root: str) -> DataFrame:
     return ops.missing_scorelines(scoreline_frequency(spark, root))
 
 
+def summarise_margins(spark: SparkSession, root: str, path: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Write the margin summaries of ``years`` (default: all seasons) below ``path`` and return all that are there.
+
+    Summaries of other seasons stay as they are; the games of ``years`` alone are read.
+    """
+    seasons = read_table(spark, root, "seasons")
+    if years is not None:
+        seasons = seasons.filter(F.col("year").isin([int(y) for y in years]))
+        ids = [r.season_id for r in seasons.select("season_id").collect()]  # two for each requested year
+        games = _games(spark, root).filter(F.col("season_id").isin(ids))
+    else:
+        games = _games(spark, root)
+    (margins.season_summaries(games, seasons).repartition("season_year").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if years is None else "dynamic").partitionBy("season_year").parquet(path))
+    return spark.read.schema(margins.SUMMARY).parquet(path)
+
+
+def margin_quantiles(spark: SparkSession, root: str, summaries: str | None = None) -> DataFrame:
+    """Estimated quantiles of the winning margin per season, decade and in all, from summaries written first."""
+    path = summaries or job_dir(spark, "margin_quantiles", root) + "/summaries"
+    return margins.margin_quantiles(summarise_margins(spark, root, path))
+
+
 def approx_distinct_scorelines(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_distinct_scorelines(_games(spark, root))
 

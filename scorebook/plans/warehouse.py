@@ -128,6 +128,20 @@ def team_name_near_misses(spark: SparkSession, root: str) -> DataFrame:
                                             read_table(spark, root, "team_aliases"))
 
 
+def feed_store_difference(spark: SparkSession, root: str, seasons: Iterable[int] | None = None) -> DataFrame:
+    """Games that the feed would load more often, or less often, than the warehouse holds them."""
+    feed = load_ops.valid_rows(extracted(spark, root, seasons)).select(
+        F.col("year").alias("season_year"), "season_type", "home_team", "away_team", "week",
+        F.col("home_points").alias("home_score"), F.col("away_points").alias("away_score"), F.col("round_type").alias("round"))
+    stored = sync.identified(*_tables(spark, root)).withColumnRenamed("year", "season_year")
+    return quality.count_differences(feed, stored)
+
+
+def games_with_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Stored games by season year, season type and round, with all subtotals and the grand total."""
+    return quality.games_with_subtotals(read_table(spark, root, "games"), read_table(spark, root, "seasons"))
+
+
 def season_load_reconciliation(spark: SparkSession, root: str,
                                seasons: Iterable[int] | None = None) -> DataFrame:
     """Games the feed yields versus games stored, per season year and type."""

@@ -1,3 +1,3 @@
 -- Extracted games of seasons 1946-2024: season Y reads good page Y, and page Y+1 when good too.
 WITH $extracted_games
-SELECT * FROM g
+SELECT * EXCLUDE (event_id, landed_at, date) FROM g

@@ -5,8 +5,8 @@ WITH $extracted_games, checks AS (
     {'rule': 'season_type', 'bad': coalesce(season_type NOT IN ('regular-season', 'post-season'), true), 'value': season_type},
     {'rule': 'home_team', 'bad': home_team IS NULL, 'value': home_team},
     {'rule': 'away_team', 'bad': away_team IS NULL, 'value': away_team},
-    {'rule': 'home_score', 'bad': home_score IS NOT NULL AND NOT regexp_full_match(trim(home_score, ' '), '[0-9]+'), 'value': home_score},
-    {'rule': 'away_score', 'bad': away_score IS NOT NULL AND NOT regexp_full_match(trim(away_score, ' '), '[0-9]+'), 'value': away_score},
+    {'rule': 'home_score', 'bad': home_score IS NOT NULL AND NOT (regexp_full_match(trim(home_score, ' '), '[0-9]+') AND TRY_CAST(trim(home_score, ' ') AS INTEGER) IS NOT NULL), 'value': home_score},
+    {'rule': 'away_score', 'bad': away_score IS NOT NULL AND NOT (regexp_full_match(trim(away_score, ' '), '[0-9]+') AND TRY_CAST(trim(away_score, ' ') AS INTEGER) IS NOT NULL), 'value': away_score},
     {'rule': 'round', 'bad': coalesce(round_type NOT IN ('Regular Season', 'Wild Card Round', 'Divisional Round',
         'Championship Round', 'Super Bowl', 'Pro Bowl'), true), 'value': round_type}
   ]) AS c FROM g

@@ -1,7 +1,7 @@
 bad AS (SELECT page_year FROM page_status WHERE status_code IS NULL OR status_code <> 200),
 req AS (SELECT CAST(range AS INTEGER) AS y FROM range(1946, 2025)),
 f AS (
-  SELECT page_year, event_pos, season.year AS season_year, season.slug AS season_type, week.number AS week,
+  SELECT event_id, landed_at, date, page_year, event_pos, season.year AS season_year, season.slug AS season_type, week.number AS week,
          competitions[1].competitors[1].team.displayName AS home_team,
          competitions[1].competitors[2].team.displayName AS away_team,
          competitions[1].competitors[1].score AS home_score,
@@ -24,7 +24,7 @@ SELECT season_year, season_type, home_team, away_team, home_score, away_score, w
             WHEN week = 3 THEN coalesce(label, 'Championship Round')
             WHEN week IN (4, 5) THEN 'Super Bowl'
             ELSE coalesce(label, 'Regular Season') END AS round_type,
-       page_year, event_pos
+       page_year, event_pos, event_id, landed_at, date
 FROM k
 WHERE NOT coalesce(season_type = 'post-season' AND ((week = 4 AND y >= 2009) OR (week = 5 AND y <= 2008)), false)
 )
