@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorebook.operators import franchises as ops
+from scorebook.operators import franchises as ops, lineages, ratings
 from scorebook.operators.skyline import skyline
 from scorebook.operators.feed import extract_games
 from scorebook.operators.load import valid_rows
@@ -72,6 +72,16 @@ def skyline_seasons(spark: SparkSession, root: str) -> DataFrame:
     return skyline(rated, ["wins", "playoff_wins", "win_rate"])
 
 
+def season_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every franchise's strength per season, from its results and the strength of its opponents."""
+    return ratings.season_ratings(_sided(spark, root))
+
+
+def club_lineages(spark: SparkSession, root: str) -> DataFrame:
+    """All names of one club, over chains of renames and spelling variants, under its present name."""
+    return lineages.club_lineages(read_table(spark, root, "teams"), read_table(spark, root, "team_aliases"))
+
+
 def win_rate_by_season(spark: SparkSession, root: str) -> DataFrame:
     return ops.win_rate_by_season(_log(spark, root))
 

@@ -23,14 +23,14 @@ def landed(root: str, name: str) -> str:
     return table_path(root, name) + "*"
 
 
-def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
+def stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str, trigger_once: bool = True) -> None:
+def run(writer, checkpoint: str, trigger_once: bool = True) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=trigger_once).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -47,9 +47,9 @@ def streaming_extract(spark: SparkSession, root: str, seasons: Iterable[int] | N
     checkpoint make each row appear exactly once.
     """
     out = out_dir or job_dir(spark, "streaming_extract", root)
-    events = _stream(spark, source or landed(root, "scoreboard_events"), SCOREBOARD_EVENTS, max_files)
+    events = stream(spark, source or landed(root, "scoreboard_events"), SCOREBOARD_EVENTS, max_files)
     games = feed_ops.extract_games(events, read_page_status(spark, root), seasons)
-    _run(games.writeStream.format("parquet").option("path", f"{out}/games").outputMode("append"),
+    run(games.writeStream.format("parquet").option("path", f"{out}/games").outputMode("append"),
          f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/games").select(*feed_ops.EXTRACT_COLUMNS)
 
@@ -66,13 +66,13 @@ def streaming_load_warehouse(spark: SparkSession, root: str, seasons: Iterable[i
     """
     out = out_dir or job_dir(spark, "streaming_load_warehouse", root)
     wh = Warehouse(root=out, base=root)
-    events = _stream(spark, source or landed(root, "scoreboard_events"), SCOREBOARD_EVENTS, max_files)
+    events = stream(spark, source or landed(root, "scoreboard_events"), SCOREBOARD_EVENTS, max_files)
     games = feed_ops.extract_games(events, read_page_status(spark, root), seasons)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load(batch, wh, f"stream-{batch_id:012d}")
 
-    _run(games.writeStream.foreachBatch(load_batch), f"{out}/_checkpoint")
+    run(games.writeStream.foreachBatch(load_batch), f"{out}/_checkpoint")
     return wh.appended(spark, "games", "stream-")
 
 
@@ -90,7 +90,7 @@ def streaming_season_results(spark: SparkSession, root: str, seasons: Iterable[i
     page_status = read_page_status(spark, root)
     listed = listing_ops.listed_seasons(page_status, years)
     landed_path, listing_path, docs_path = f"{out}/rows", f"{out}/listing", f"{out}/documents"
-    events = _stream(spark, source or landed(root, "scoreboard_events"), SCOREBOARD_EVENTS, max_files)
+    events = stream(spark, source or landed(root, "scoreboard_events"), SCOREBOARD_EVENTS, max_files)
     rows = feed_ops.select_season_rows(events, page_status, years).join(
         F.broadcast(listed.withColumnRenamed("season_year", "season")), "season", "left_semi").select(
         "season", "slug", "week", "page_year", "event_pos", "home_team", "away_team", "home_score", "away_score")
@@ -117,7 +117,7 @@ def streaming_season_results(spark: SparkSession, root: str, seasons: Iterable[i
             lines = listing_ops.listing_lines(landed_rows.where(F.col("season").isin(touched)).drop("batch_id"))
             publish(listing_ops.positioned_listing(lines, seasons_df))
 
-    _run(rows.writeStream.foreachBatch(rebuild), f"{out}/_checkpoint")
+    run(rows.writeStream.foreachBatch(rebuild), f"{out}/_checkpoint")
     current = read_if_written(spark, listing_path, SEASON_LISTING)
     quiet = listed if current is None else listed.join(current.select("season_year").distinct(), "season_year", "left_anti")
     silent = [r.season_year for r in quiet.collect()]
@@ -129,7 +129,7 @@ def streaming_season_results(spark: SparkSession, root: str, seasons: Iterable[i
             else spark.read.schema(SEASON_LISTING).parquet(listing_path)).select(*listing_ops.LISTING_COLUMNS)
 
 
-def _complete_counts(counts: DataFrame, out: str,
+def complete_counts(counts: DataFrame, out: str,
                      then: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Run a complete-mode aggregate, rewriting its result table after every micro-batch.
 
@@ -143,7 +143,7 @@ def _complete_counts(counts: DataFrame, out: str,
         if then is not None:
             then(spark.read.parquet(table_path(result, "counts")), batch_id)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
+    run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
     return spark.read.parquet(table_path(result, "counts"))
 
 
@@ -151,18 +151,18 @@ def streaming_scoreline_frequency(spark: SparkSession, root: str, source: str |
                                   out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Running games per scoreline over appended games; counts live in the checkpoint's state."""
     out = out_dir or job_dir(spark, "streaming_scoreline_frequency", root)
-    games = _stream(spark, source or landed(root, "games"), GAMES, max_files)
-    return _complete_counts(scorelines.scoreline_frequency(games), out)
+    games = stream(spark, source or landed(root, "games"), GAMES, max_files)
+    return complete_counts(scorelines.scoreline_frequency(games), out)
 
 
 def streaming_franchise_totals(spark: SparkSession, root: str, source: str | None = None,
                                out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Running games and wins per franchise over appended games; teams, seasons, aliases are lookups."""
     out = out_dir or job_dir(spark, "streaming_franchise_totals", root)
-    games = _stream(spark, source or landed(root, "games"), GAMES, max_files)
+    games = stream(spark, source or landed(root, "games"), GAMES, max_files)
     log = franchises.franchise_game_log(games, read_table(spark, root, "teams"),
                                         read_table(spark, root, "seasons"), read_table(spark, root, "team_aliases"))
-    return _complete_counts(franchises.franchise_totals(log), out)
+    return complete_counts(franchises.franchise_totals(log), out)
 
 
 def streaming_team_profile(spark: SparkSession, root: str, source: str | None = None,
@@ -175,7 +175,7 @@ def streaming_team_profile(spark: SparkSession, root: str, source: str | None =
     """
     out = out_dir or job_dir(spark, "streaming_team_profile", root)
     teams, aliases = read_table(spark, root, "teams"), read_table(spark, root, "team_aliases")
-    games = _stream(spark, source or landed(root, "games"), GAMES, max_files)
+    games = stream(spark, source or landed(root, "games"), GAMES, max_files)
     log = franchises.franchise_game_log(games, teams, read_table(spark, root, "seasons"), aliases)
 
     def publish_series(stats: DataFrame, batch_id: int) -> None:
@@ -185,7 +185,7 @@ def streaming_team_profile(spark: SparkSession, root: str, source: str | None =
         write_table(wins, f"{out}/series", "regular_season_wins")
         write_table(summary.select("franchise", "season_year", "win_rate"), f"{out}/series", "win_rate_by_season")
 
-    stats = _complete_counts(franchises.franchise_season_stats(log), out, publish_series)
+    stats = complete_counts(franchises.franchise_season_stats(log), out, publish_series)
     return franchises.team_profile(stats, teams, aliases)
 
 
@@ -199,7 +199,7 @@ def streaming_scoreline_alerts(spark: SparkSession, root: str, seasons: Iterable
     row with an earlier place in feed order changes the result, not the alert.
     """
     out = out_dir or job_dir(spark, "streaming_scoreline_alerts", root)
-    events = _stream(spark, source or landed(root, "scoreboard_events"), SCOREBOARD_EVENTS, max_files)
+    events = stream(spark, source or landed(root, "scoreboard_events"), SCOREBOARD_EVENTS, max_files)
     games = feed_ops.extract_games(events, read_page_status(spark, root), seasons)
     unseen = scorelines.unseen_scorelines(valid_rows(games), read_table(spark, root, "games"))
     stored = unseen.withColumn("batch_id", F.lit(0).cast("long")).schema
@@ -210,4 +210,4 @@ def streaming_scoreline_alerts(spark: SparkSession, root: str, seasons: Iterable
             current = current.join(earlier.filter(F.col("batch_id") < batch_id), scorelines.SCORES, "left_anti")
         current.write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
 
-    return _complete_counts(unseen, out, alert)
+    return complete_counts(unseen, out, alert)
