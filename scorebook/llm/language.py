@@ -14,11 +14,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from scorebook.llm.samples import class_sample, held_out
+from scorebook.llm.samples import class_sample, held_out, label_counts, training_piece
 from scorebook.llm.storage import read
 
 UNDETERMINED = "und"
 TRAINING_DOCS_PER_LANGUAGE = 500
+# shared among the languages if there are many, down to a few for each
+TRAINING_DOCS = 20_000
 FEATURES = 1 << 12
 _ROWS_AT_ONCE = 256
 
@@ -119,9 +121,16 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel | None:
-    """Learn from a bounded sample of documents with a known ``lang``; None without any."""
-    rows = (class_sample(docs.where(has_letters("text")), "lang", TRAINING_DOCS_PER_LANGUAGE)
-            .select("text", "lang").orderBy("doc_id").collect())
+    """Learn from a bounded sample of documents with a known ``lang``; None without any.
+
+    At most about ``TRAINING_DOCS`` texts of ``TRAINING_CHARS`` characters reach the
+    driver, whatever the size of the table; equal texts under one id count once.
+    """
+    known = docs.where(has_letters("text")).select("doc_id", "text", "lang")
+    counts = label_counts(known, "lang")
+    each = min(TRAINING_DOCS_PER_LANGUAGE, max(20, TRAINING_DOCS // max(1, len(counts))))
+    rows = (class_sample(known, "lang", counts, each, by=("doc_id", "text"))
+            .select(training_piece("text").alias("text"), "lang").orderBy("doc_id", "text").collect())
     return LanguageModel.fit([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
@@ -133,7 +142,8 @@ def language(text: str, model: LanguageModel | None) -> Column:
     """Struct of ``lang_pred`` and ``score`` (0 to 1) for each text.
 
     Null texts, texts without a letter and all texts without a model are
-    ``und`` with score 0.
+    ``und`` with score 0. Texts are read whole, however long; repeated rows get
+    equal results.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model is None:

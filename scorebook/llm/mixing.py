@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from scorebook.llm.storage import read, with_row_key
+from scorebook.llm.storage import read, with_row_key, written
 from scorebook.operators.sequence import number_rows
 
 WEIGHTS = (3, 1, 2)
@@ -60,7 +60,8 @@ def draw_copies(docs: DataFrame, also: Sequence[str] = (), **options) -> DataFra
     """
     sizes = docs.select("doc_id", "source", word_count("text").alias("size"), *also)
     # ties in size are broken by a hash, so ids that follow some order don't matter
-    placed = number_rows(sizes, [F.col("source"), F.col("size"), F.xxhash64("doc_id", F.lit(SEED)), F.col("doc_id"), *also],
+    # stored first: numbering reads its input twice, and texts need counting once only
+    placed = number_rows(written(sizes, "sizes"), [F.col("source"), F.col("size"), F.xxhash64("doc_id", F.lit(SEED)), F.col("doc_id"), *also],
                          name="place", start=0)
     per_source = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first"))
     targets = source_targets(per_source.select("source", "source_size"), **options)
@@ -81,10 +82,10 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     Each row is drawn on its own, also if its doc_id is null or another row has it.
     """
     keyed = with_row_key(docs)
-    drawn = (draw_copies(keyed.withColumn("_text", F.xxhash64("text")), also=("_text", "_row"), **options)
-             .where("copies > 0").select("_row", F.col("copies").alias("_copies")))
-    return (keyed.join(drawn, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    named = keyed.select("row.doc_id", "row.source", "row.text", F.xxhash64("row.text").alias("content"), "_row")
+    drawn = draw_copies(named, also=("content", "_row"), **options).where("copies > 0").select("_row", "copies")
+    return (keyed.join(drawn, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*[F.col(f"row.`{c}`") for c in docs.columns]))
 
 
 def mixed_documents(spark, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ OPEN_SEQUENCES = 64
 MERGED_TASKS = 256
 END_TOKEN = 2
 REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED = 64
 
 PIECES = ("doc_id long, start long, doc_tokens long, sequence_id long, offset long, "
           "ids binary, task int, unfinished boolean")
@@ -67,7 +68,8 @@ class WordIds(dict):
             ids = self._full(word)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids
+        if len(word) <= _LONGEST_REMEMBERED:  # a text without spaces is one word
+            self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:

@@ -37,15 +37,6 @@ def _stored(df: DataFrame) -> DataFrame:
     return df if is_table else written(df, "rows")
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """``df`` with ``_row``, a number of each row's own that stays the same however often ``df`` is read.
-
-    It is a hash of the row's file and place there, so ids may repeat or be null.
-    Anything but a table as read from files is stored first.
-    """
-    return _stored(df).select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
-
-
 def with_row_place(df: DataFrame) -> DataFrame:
     """The columns of ``df`` as struct ``row``, with the row's ``file`` (a hash of its path) and ``place`` there.
 
@@ -55,3 +46,8 @@ def with_row_place(df: DataFrame) -> DataFrame:
     df = _stored(df)
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
                      F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """The columns of ``df`` as struct ``row``, with ``_row``, a key of each row's own, so ids may repeat or be null."""
+    return with_row_place(df).select("row", F.struct("file", "place").alias("_row"))

@@ -4,13 +4,15 @@ Only lengths leave the Arrow function. Texts are cut before a space that a word
 character follows: the tokenizer's split pattern always starts a new piece
 there, so counts of the parts add up to the count of the whole. Parts are
 gathered into batches of about equal bytes and each distinct part of a batch is
-encoded once; counts of parts seen before are remembered, up to a bound.
+encoded once; counts of short parts seen before are remembered, up to a bound.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import ChainMap
+from collections.abc import Mapping
 from functools import lru_cache
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ from scorebook.llm.storage import read
 
 BATCH_BYTES = 4 << 20
 REMEMBERED_PARTS = 500_000
+_LONGEST_REMEMBERED = 64
 TOKEN_LIMIT = 1024
 
 _BOUNDARY = re.compile(r" (?=\w)")
@@ -34,19 +37,23 @@ class PartCounter:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.counts: dict[str, int] = {}
 
-    def learn(self, parts: set[str]) -> None:
+    def of(self, parts: set[str]) -> Mapping[str, int]:
+        """Counts of the parts, those that were not remembered encoded now."""
         if len(self.counts) + len(parts) > REMEMBERED_PARTS:
             self.counts.clear()
-        new = [p for p in parts if p not in self.counts]
+        new, long = [p for p in parts if p not in self.counts], {}
         for start in range(0, len(new), 10_000):
             some = new[start:start + 10_000]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.counts.update(zip(some, map(len, encoded)))
+            for part, ids in zip(some, encoded):
+                # where a script has no spaces, whole texts are parts
+                (self.counts if len(part) <= _LONGEST_REMEMBERED else long)[part] = len(ids)
+        return ChainMap(long, self.counts) if long else self.counts
 
     def count(self, segments: list[str]) -> list[int]:
         split = [_parts(s) for s in segments]
-        self.learn({p for parts in split for p in parts})
-        return [sum(map(self.counts.__getitem__, parts)) for parts in split]
+        counts = self.of({p for parts in split for p in parts})
+        return [sum(map(counts.__getitem__, parts)) for parts in split]
 
 
 def _parts(text: str) -> list[str]:

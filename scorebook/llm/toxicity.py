@@ -18,13 +18,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from scorebook.llm.samples import class_sample, held_out
+from scorebook.llm.samples import class_sample, held_out, label_counts, training_piece
 from scorebook.llm.storage import read
 
 TRAINING_DOCS = {0: 3000, 1: 1000}  # by label; clean ones are needed to tell chance from evidence
 TRAINING_WORDS = 1_000_000
 FEATURES = 1 << 18
 REMEMBERED_WORDS = 300_000
+_LONGEST_REMEMBERED = 64
 EVIDENCE = 10.0  # nats by which a form's documents must speak against chance
 _STEPS = 60
 _WORDS_AT_ONCE = 500_000
@@ -140,7 +141,9 @@ class Tagger(dict):
     def __missing__(self, word: str) -> float:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ratio = self[word] = math.exp(max(-30.0, min(30.0, float(self.model.weights[_feature_ids(word)].sum()))))
+        ratio = math.exp(max(-30.0, min(30.0, float(self.model.weights[_feature_ids(word)].sum()))))
+        if len(word) <= _LONGEST_REMEMBERED:  # a text without spaces is one word
+            self[word] = ratio
         return ratio
 
     def tag(self, texts: list[str]) -> list[np.ndarray]:
@@ -203,11 +206,14 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel | No
     """Learn from a bounded sample of ``labels`` (doc_id, toxic 0/1) and its texts; None without both labels.
 
     The sample is drawn from the labels alone, so only its few thousand ids are
-    broadcast to the documents and no text is shuffled for a join.
+    broadcast to the documents and no text is shuffled for a join. An id that
+    repeats, in either table, counts once.
     """
-    sample = class_sample(labels.select("doc_id", "toxic"), "toxic", TRAINING_DOCS)
-    rows = sorted(docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-                  .join(F.broadcast(sample), "doc_id").collect())
+    labels = labels.select("doc_id", "toxic")
+    sample = class_sample(labels, "toxic", label_counts(labels, "toxic"), TRAINING_DOCS)
+    rows = (docs.where(F.col("text").isNotNull()).select("doc_id", training_piece("text").alias("text"))
+            .join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("toxic").alias("toxic"))
+            .orderBy("doc_id").collect())
     lines, labels = label_words([r.text for r in rows], [r.toxic for r in rows])
     if not any(map(any, labels)) or all(map(all, labels)):
         return None
@@ -219,6 +225,7 @@ def toxicity(text: str, model: ToxicityModel | None) -> Column:
 
     ``spans`` lists start and end (exclusive, in code points) of the words
     tagged toxic. Null and empty texts, and all texts without a model, score 0.
+    Texts are tagged whole, however long; repeated rows get equal results.
     """
     if model is None:
         return F.struct(F.lit(0.0).alias("score"), F.array().cast("array<array<int>>").alias("spans"))

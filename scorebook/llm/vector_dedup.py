@@ -4,7 +4,8 @@ Normalised vectors are projected on random directions whose offsets are cut into
 cells of fixed width; ``PROJECTIONS`` cells together name a bucket, once for each
 of ``TABLES`` tables. At cosine 0.9 two vectors share some bucket with chance
 0.97, closer ones almost surely. All vectors of a bucket are then compared by
-exact cosine in blocks; a pair counts in the first table where it meets.
+exact cosine in blocks; a pair counts in the first table where it meets. Equal
+vectors are compared once and count as often as they occur.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from scorebook.llm.blocks import in_blocks, linked_groups, whole_blocks
 from scorebook.llm.components import connected_components
-from scorebook.llm.storage import checkpointed, read
+from scorebook.llm.storage import checkpointed, read, written
 from scorebook.llm.vectors import stacked, usable_vectors
 
 MIN_COSINE = 0.9
@@ -56,6 +57,7 @@ def _compare(batches: Iterator[pd.DataFrame], min_cosine: float) -> Iterator[pd.
     for frame, block in whole_blocks(batches):
         ids, chunk = frame["id"].to_numpy(), frame["chunk"].to_numpy()
         units = _units(frame["vector"])
+        members = frame["members"].to_numpy()
         names = np.frombuffer(b"".join(frame["names"]), np.int64).reshape(len(frame), TABLES)
         edges = np.flatnonzero(np.diff(block, prepend=-1, append=block[-1] + 1))
         n_links, root = np.zeros(len(frame), np.int64), ids.copy()
@@ -70,7 +72,8 @@ def _compare(batches: Iterator[pd.DataFrame], min_cosine: float) -> Iterator[pd.
                 here &= names[i, earlier] != names[j, earlier]
             i, j = i[here], j[here]
             if len(i):
-                n_links += np.bincount(i, minlength=len(frame)) + np.bincount(j, minlength=len(frame))
+                np.add.at(n_links, i, members[j])
+                np.add.at(n_links, j, members[i])
                 root[part] = ids[start + linked_groups(end - start, i - start, j - start)]
         linked = n_links > 0
         yield pd.DataFrame({"id": ids[linked], "n_links": n_links[linked], "root": root[linked]})
@@ -81,18 +84,25 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE
 
     ``n_links`` counts the other vectors at ``min_cosine`` or closer, and
     ``component_id`` is the smallest vec_id reachable through such links. Null,
-    zero and non-finite vectors link with nothing. Rows that share a vec_id do
-    not link with each other, and their links add up.
+    zero and non-finite vectors link with nothing, nor do those without an id. Rows
+    alike in id and vector count once; if an id has several vectors, their links add
+    up and they do not link with each other.
     """
-    hashed = usable_vectors(embeddings).mapInPandas(_hash, "id long, vector binary, names binary, bucket array<long>")
+    usable = usable_vectors(embeddings).distinct()
+    different = written(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("members")), "vectors")
+    hashed = different.mapInPandas(_hash, "vector binary, id long, members long, names binary, bucket array<long>")
     found = checkpointed(in_blocks(hashed.withColumn("bucket", F.explode("bucket"))).mapInPandas(
         partial(_compare, min_cosine=min_cosine), "id long, n_links long, root long"))
-    links = found.groupBy(F.col("id").alias("vec_id")).agg(F.sum("n_links").alias("n_links"))
+    links = found.groupBy(F.col("id").alias("first")).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    return (embeddings.select("vec_id").join(links, "vec_id", "left")
-            .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    groups = different.select("vector", F.col("id").alias("first"), "members")
+    per_id = (usable.join(groups, "vector").join(links, "first", "left")
+              .join(components.withColumnRenamed("node", "first"), "first", "left").groupBy(F.col("id").alias("vec_id"))
+              .agg(F.sum(F.coalesce("n_links", F.lit(0)) + F.col("members") - 1).alias("n_links"),
+                   F.min(F.coalesce("component", "first")).alias("component_id")))
+    return (embeddings.select("vec_id").join(per_id, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
+                    F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 

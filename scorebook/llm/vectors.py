@@ -18,11 +18,12 @@ def _packed(vectors: pa.Array) -> pa.Array:
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """(id, vector) of the rows whose vector is not null, empty or zero and has finite components only.
 
-    Reads ``vec_id`` and ``embedding``; all vectors of a table have one length.
+    Reads ``vec_id`` and ``embedding``; all vectors of a table have one length. Rows
+    without an id are left out.
     """
     value = F.col("embedding")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = embeddings.where(value.isNotNull() & finite & F.exists(value, lambda x: x != 0))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & value.isNotNull() & finite & F.exists(value, lambda x: x != 0))
     return usable.select(F.col("vec_id").alias("id"), _packed("embedding").alias("vector"))
 
 

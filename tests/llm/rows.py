@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, bucket string, words string"
+# names that operators might use for columns of their own
+CLASHING = ("_row", "row", "_copies", "copies", "copy", "_runs", "runs", "_kept", "kept", "key", "file", "place", "content")
 
 
 def sentence(rng: random.Random, n: int, letters: str = "abcdefghijklmnop") -> str:

@@ -2,15 +2,17 @@
 
 import os
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from scorebook.llm import (language, line_dedup, mixing, neighbours, packing, secrets, simhash, token_counts, toxicity,
+from scorebook.llm import (language, line_dedup, mixing, neighbours, packing, samples, secrets, simhash, token_counts, toxicity,
                            vector_dedup)
-from tests.llm.rows import SCHEMA, documents, odd_documents, sentence
+from tests.llm.rows import CLASHING, documents, odd_documents, sentence
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 
@@ -94,3 +96,74 @@ def test_vectors(spark):
     empty = spark.createDataFrame([], schema)
     assert vector_dedup.near_duplicate_vectors(empty).count() == 0
     assert neighbours.nearest_neighbours(empty, every=2).count() == 0
+
+
+def test_clashing_columns_stay_as_they_are(spark, scratch_dir):
+    rows = odd_documents()
+    docs = documents(spark, rows).withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in CLASHING})
+    docs.repartition(2).write.parquet(f"{scratch_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for operator in (line_dedup.without_repeated_runs, mixing.mix, *[
+            lambda d, stage=stage: stage(spark, d, scratch_dir) for _, stage in corpus_pipeline.STAGES[:-1]]):
+        found = operator(docs)
+        assert found.columns[:len(docs.columns)] == docs.columns
+        for row in found.collect():
+            assert all(row[name] == f"{name}{row.doc_id}" for name in CLASHING)
+
+
+def test_only_wanted_languages_stay(spark, scratch_dir):
+    # invented languages, each with letters of its own, told apart by text; one held-out label is wrong
+    rng, letters = random.Random(3), {"en": "abcdefg", "de": "hijklmn", "fr": "opqrstu", "es": "vwxyzab"}
+    rows = [(i, sentence(rng, 40, letters[lang]), lang, "a", None, "b", "w") for i, lang in enumerate(list(letters) * 40)]
+    wrong = next(i for i, row in enumerate(rows) if row[2] == "de" and zlib.crc32(str(i).encode()) % 5 == 0)
+    rows[wrong] = (wrong, sentence(rng, 40, letters["en"]), "de", "a", None, "b", "w")
+    kept = corpus_pipeline.identify_language(spark, documents(spark, rows), scratch_dir).collect()
+    assert {r.doc_id for r in kept} == {r[0] for r in rows if r[2] == "en"} | {wrong}
+    both = corpus_pipeline.identify_language(spark, documents(spark, rows), scratch_dir, ("fr", "es")).collect()
+    assert {r.doc_id for r in both} == {r[0] for r in rows if r[2] in ("fr", "es")}
+
+
+def test_samples_are_of_the_wanted_size_at_any_scale(spark):
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("label"))
+    docs = docs.unionByName(docs.where("doc_id = 8").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("n"))
+    # as if each label had ten billion rows and a hundredth of them were wanted
+    many = samples.class_sample(docs, "label", {"a": 10_000_000_000, "b": 10_000_000_000}, 100_000_000)
+    assert 1000 < many.count() < 2200  # a hundredth of the 160,000 rows that are not held out
+    few = samples.class_sample(docs, "label", samples.label_counts(docs, "label"), {"a": 500, "b": 0})
+    picked = [r.doc_id for r in few.collect()]
+    assert 350 < len(picked) < 650 and len(set(picked)) == len(picked) and all(i % 4 == 0 for i in picked)
+
+
+def test_texts_without_spaces_are_not_remembered():
+    counter = token_counts.PartCounter(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    words = packing.WordIds(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    for i in range(20):
+        text = chr(0x4E00 + i) * 5000
+        assert counter.count([text, "some words"])[0] == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
+        assert words.of(f"{text} short") == words.of(text) + words.of("short")
+    assert set(map(len, counter.counts)) == {4, 6} and set(words) == {"short"}
+
+
+def test_rows_without_an_id_leave_other_vectors_alone(spark):
+    big = 2**60 + 1
+    rows = [(None, [1.0, 0.0], 0), (big, [1.0, 0.0], 0), (big + 1, [1.0, 0.01], 0), (20, [0.0, 1.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicate_vectors(table).collect()}
+    assert found == {None: (0, None), big: (1, big), big + 1: (1, big), 20: (0, 20)}
+    near = neighbours.nearest_neighbours(table, every=20).collect()
+    assert [r.vec_id for r in sorted(near, key=lambda r: r["rank"]) if r.query_id == 20] == [big + 1, big]
+
+
+def test_equal_vectors_count_each(spark):
+    rng = random.Random(4)
+    base = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(12)]
+    rows = [(i, base[rng.randrange(12)] if i % 3 else base[0], 0) for i in range(400)]
+    rows += [(i, [x + 0.01 for x in base[i % 12]], 0) for i in range(400, 440)] + rows[:5]
+    unit = np.array([v / np.linalg.norm(v) for _, v, _ in rows[:440]])
+    linked = unit @ unit.T >= 0.9
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = vector_dedup.near_duplicate_vectors(table).collect()
+    assert len(found) == len(rows)
+    assert {r.vec_id: r.n_links for r in found} == {i: int(n) - 1 for i, n in enumerate(linked.sum(1))}
+    reach = np.linalg.matrix_power(linked.astype(float), 8) > 0
+    assert {r.vec_id: r.component_id for r in found} == {i: int(row.argmax()) for i, row in enumerate(reach)}

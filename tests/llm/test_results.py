@@ -183,6 +183,30 @@ def test_line_dedup_cuts_whole_passage_after_a_short_quote(spark):
     assert kept[:40] == quotes and kept[80:] == [""] * 40 + own
 
 
+def test_line_dedup_equals_cutting_every_later_window(spark):
+    rng, least = random.Random(12), line_dedup.GRAM_WORDS
+    lines = [sentence(rng, rng.choice((1, 4, 9, 24, 25, 40))) for _ in range(60)]
+    texts = ["\n".join(rng.choice([x, x, ""]) for x in lines[a:a + n]) for a, n in
+             ((rng.randrange(55), rng.randrange(1, 14)) for _ in range(80))]
+    seen, expected, removed = set(), [], 0
+    for text in texts:
+        split = text.split("\n")
+        places = [i for i, line in enumerate(split) if line.split()]
+        cut = set()
+        for a in range(len(places)):
+            for b in range(a, len(places)):
+                if sum(len(split[i].split()) for i in places[a:b + 1]) >= least:
+                    run = tuple(split[i] for i in places[a:b + 1])
+                    cut |= set(range(places[a], places[b] + 1)) if run in seen else set()
+                    seen.add(run)
+        expected.append("\n".join(line for i, line in enumerate(split) if i not in cut))
+        removed += len(cut)
+    docs = documents(spark, [(i, t, None, None, None, None, None) for i, t in enumerate(texts)])
+    found = line_dedup.without_repeated_runs(docs).orderBy("doc_id").collect()
+    # a text that is cut whole is left empty; blank lines between two cut runs may stay on their own
+    assert [r.text.replace("\n", "") for r in found] == [t.replace("\n", "") for t in expected] and removed > 100
+
+
 def test_source_targets(spark):
     sizes = [("a", 100), ("b", 1000), ("c", 50), (None, 850), ("z", 0)]
     got = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()}
