@@ -7,19 +7,29 @@ pieces. Between stages the documents are written to the shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorebook.llm import language, line_dedup, mixing, packing, simhash
 from scorebook.llm.storage import read, with_row_key, written
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter."""
+#: Languages that the corpus is to hold, as ``documents.lang`` names them.
+LANGUAGES = ("en",)
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str,
+                      wanted: Sequence[str] = LANGUAGES) -> DataFrame:
+    """Keep the documents whose text is in one of the ``wanted`` languages, whatever their label says.
+
+    Null texts and texts without a letter go. Without labels to learn from, no
+    language can be told from another, and every text with letters stays.
+    """
     model = language.fit_language_model(docs)
-    if model is None:  # no labels to learn from, so any text with letters may be in a language
+    if model is None:
         return docs.where(language.has_letters("text"))
-    found = language.language("text", model)
-    return docs.where(found["lang_pred"] != language.UNDETERMINED)
+    return docs.where(language.language("text", model)["lang_pred"].isin(*wanted))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +40,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: that with the smallest id, one without an id only if all are."""
-    keyed = with_row_key(docs)
-    groups = (simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
-              .select(F.col("doc_id").alias("_row"), "component_id"))
-    first = (keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row"))
-    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
+    keyed = with_row_key(docs).select("row", F.xxhash64("_row").alias("key"))
+    groups = (simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+              .select(F.col("doc_id").alias("key"), "component_id"))
+    first = (keyed.select("key", "row.doc_id").join(groups, "key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")).select("first.key"))
+    return keyed.join(first, "key", "left_semi").select(*[F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
