@@ -152,8 +152,12 @@ def upsert_seasons(spark: SparkSession, root: str, seasons: Iterable[int] | None
 
 def export_warehouse_jdbc(spark: SparkSession, root: str, url: str, properties: dict[str, str] | None = None,
                           seasons: Iterable[int] | None = None) -> LoadResult:
-    """Load the feed, then write teams, seasons and the appended games to a database over JDBC."""
+    """Load the feed, then append the teams, seasons and games that the load added to a database over JDBC.
+
+    The database holds the tables as they were before the load, so rows it has are not sent again.
+    """
     wh = warehouse_for(spark, root, "export_warehouse_jdbc")
-    result = load(extracted(spark, root, seasons), wh, default_load_id(seasons))
-    export_tables({"teams": result.teams, "seasons": result.seasons, "games": result.games}, url, properties)
+    load_id = default_load_id(seasons)
+    result = load(extracted(spark, root, seasons), wh, load_id)
+    export_tables({name: wh.batch(spark, name, load_id) for name in ("teams", "seasons", "games")}, url, properties)
     return result
