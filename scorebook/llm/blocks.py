@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, functions as F
 CHUNK_ROWS = 512
 
 
-def in_blocks(rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def in_blocks(rows: DataFrame, chunk_rows: int = CHUNK_ROWS, details: DataFrame | None = None) -> DataFrame:
     """Deal ``rows`` (bucket, id, ...) out to blocks; adds ``chunk``, ``low`` and ``high``.
 
+    ``details`` (id, ...) holds further columns, which only rows that share a bucket take along.
+
     Rows of a block share (bucket, low, high) and lie together in one partition.
     Two rows meet in exactly one block where their chunks are ``low`` and ``high``.
     """
@@ -30,6 +32,8 @@ def in_blocks(rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
               .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
               .withColumn("low", F.least("chunk", "_other")).withColumn("high", F.greatest("chunk", "_other"))
               .drop("_chunks", "_other"))
+    if details is not None:
+        placed = placed.join(details, "id")
     keys = ["bucket", "low", "high"]
     return placed.repartition(*keys).sortWithinPartitions(*keys, "id")
 
