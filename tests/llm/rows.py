@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
+
+import xxhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, bucket string, words string"
 # names that operators might use for columns of their own
@@ -26,3 +29,12 @@ def odd_documents() -> list[tuple]:
 
 def documents(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
+
+
+def fingerprint(text: str | None, n: int = 4) -> int:
+    """SimHash of a text, bit by bit."""
+    lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+    shingles = [" ".join(words[i:i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))

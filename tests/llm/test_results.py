@@ -7,12 +7,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from scorebook.llm import (language, line_dedup, mixing, neighbours, packing, secrets, simhash, token_counts, toxicity,
                            vector_dedup)
-from tests.llm.rows import documents, odd_documents, sentence
+from tests.llm.rows import documents, fingerprint, odd_documents, sentence
 
 
 @pytest.fixture(scope="module")
@@ -60,21 +59,13 @@ def test_packing_round_trip(spark):
     assert sum(sum(n for _, n in m) < 64 for m in sequences.values()) <= 1
 
 
-def _fingerprint(text, n=4):
-    lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lower)
-    shingles = [" ".join(words[i:i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
 def test_simhash_links_equal_brute_force(spark):
     rng = random.Random(3)
     base = sentence(rng, 150).split()
     texts = [" ".join(base[:k] + ["odd"] + base[k:]) for k in range(0, 150, 2)] + [sentence(rng, 9) for _ in range(40)]
     rows = [(i, t, None, None, None, None, None) for i, t in enumerate(texts + [None, "", "A b C"])]
     found = {r.doc_id: r for r in simhash.near_duplicates(documents(spark, rows)).collect()}
-    prints = {i: _fingerprint(r[1]) for i, r in enumerate(rows)}
+    prints = {i: fingerprint(r[1]) for i, r in enumerate(rows)}
     assert {i: r.simhash & (1 << 64) - 1 for i, r in found.items()} == prints
     component = dict.fromkeys(prints)
     for i in prints:
