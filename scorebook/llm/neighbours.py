@@ -6,7 +6,8 @@ range-partitions each ordering. A query is compared with the vectors around it
 on every curve, and the merged best give it a threshold. Where vectors have no
 near neighbours to speak of, windows of any fixed size miss some; so the windows
 then widen to all blocks of the first curve, except those whose centre and
-radius prove that nothing inside reaches the threshold.
+radius prove that nothing inside reaches the threshold. That is decided from one
+row per block, before any query travels to a block.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ NEIGHBOURS = 20
 ORDERINGS = 4
 WINDOW_ROWS = 100
 BLOCK_ROWS = 4096
+OUTLINES = 256  # blocks that a group of queries is held against at once
 DIMENSIONS, BITS = 8, 7
 SEED = 9
 _SLACK = 1e-9  # matrix products may differ from exact sums by less
@@ -63,6 +65,7 @@ def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if not len(batch):
             continue
         x = stacked(batch["vector"])
+        x = x / np.abs(x).max(1, keepdims=True)  # keeps squares of tiny and huge components in range
         units = x / np.sqrt((x * x).sum(1, keepdims=True))
         random, places = np.random.default_rng(SEED), []
         for _ in range(ORDERINGS):
@@ -99,17 +102,31 @@ def _search_windows(batches: Iterator[pd.DataFrame], every: int, wanted: int) ->
         held = frame.iloc[-2 * WINDOW_ROWS:]
 
 
+def _outline(rows: pd.DataFrame) -> pd.DataFrame:
+    """Centre of a block and distance of the row farthest from it."""
+    vectors = stacked(rows["vector"])
+    centre = vectors.mean(0)
+    radius = np.sqrt(((vectors - centre) ** 2).sum(1).max())
+    return pd.DataFrame({"block": [rows["block"].iat[0]], "centre": [centre.tobytes()], "radius": [radius]})
+
+
+def _within_reach(asks: pd.DataFrame, outlines: pd.DataFrame) -> pd.DataFrame:
+    """The blocks that may hold a row which reaches a query's threshold."""
+    if not len(asks) or not len(outlines):
+        return pd.DataFrame({"query_id": [], "block": [], "part": []})
+    queries = stacked(asks["query"])
+    norms = np.sqrt((queries * queries).sum(1))
+    reach = queries @ stacked(outlines["centre"]).T + norms[:, None] * outlines["radius"].to_numpy()
+    i, j = np.nonzero(reach >= asks["at_least"].to_numpy()[:, None] - _SLACK)
+    return pd.DataFrame({"query_id": asks["query_id"].to_numpy()[i], "block": outlines["block"].to_numpy()[j],
+                         "part": asks["part"].to_numpy()[i]})
+
+
 def _search_block(asks: pd.DataFrame, rows: pd.DataFrame, wanted: int) -> pd.DataFrame:
-    """Compare a block with the queries that its centre and radius do not rule out."""
     if not len(asks) or not len(rows):
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-    vectors, queries = stacked(rows["vector"]), stacked(asks["query"])
-    centre = vectors.mean(0)
-    radius = np.sqrt(((vectors - centre) ** 2).sum(1).max())
-    at_least = asks["at_least"].to_numpy()
-    reach = queries @ centre + np.sqrt((queries * queries).sum(1)) * radius
-    open_ = reach >= at_least - _SLACK
-    return _best(asks["query_id"].to_numpy()[open_], queries[open_], rows["id"].to_numpy(), vectors, at_least[open_], wanted)
+    return _best(asks["query_id"].to_numpy(), stacked(asks["query"]), rows["id"].to_numpy(), stacked(rows["vector"]),
+                 asks["at_least"].to_numpy(), wanted)
 
 
 def _ranked(found: DataFrame, wanted: int) -> DataFrame:
@@ -118,8 +135,8 @@ def _ranked(found: DataFrame, wanted: int) -> DataFrame:
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted))
 
 
-def _parts(rows: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(max(0, rows - 1) // BLOCK_ROWS))
+def _parts(rows: int, size: int = BLOCK_ROWS) -> Column:
+    return F.sequence(F.lit(0), F.lit(max(0, rows - 1) // size))
 
 
 def nearest_neighbours(embeddings: DataFrame, every: int, wanted: int = NEIGHBOURS) -> DataFrame:
@@ -128,8 +145,9 @@ def nearest_neighbours(embeddings: DataFrame, every: int, wanted: int = NEIGHBOU
     Queries are the rows whose vec_id is divisible by ``every``, candidates all
     rows with another vec_id; ties go to the smaller one. Null, zero and
     non-finite vectors take no part. Fewer candidates give fewer rows. The last
-    step moves each block once per ``BLOCK_ROWS`` queries and each query once per
-    block, so its cost grows with queries times rows, divided by ``BLOCK_ROWS``.
+    step moves a query to the blocks within its reach, and a block once for each
+    ``BLOCK_ROWS`` queries of which one reaches it. Where no block can be ruled
+    out, its cost grows with queries times rows, divided by ``BLOCK_ROWS``.
     """
     placed = checkpointed(usable_vectors(embeddings).mapInPandas(_places, "id long, vector binary, places array<long>"))
     curves = (placed.select("id", "vector", F.posexplode("places").alias("ordering", "place"))
@@ -140,11 +158,18 @@ def nearest_neighbours(embeddings: DataFrame, every: int, wanted: int = NEIGHBOU
     asks = placed.where(F.col("id") % every == 0)
     n_rows, n_asks = placed.count(), asks.count()
     worst = near.where(F.col("rank") == wanted).select(F.col("query_id").alias("id"), F.col("score").alias("at_least"))
-    blocks = _in_curve_order(placed).withColumn("part", F.explode(_parts(n_asks)))
-    asked = (asks.join(worst, "id", "left").withColumn("at_least", F.coalesce("at_least", F.lit(float("-inf"))))
-             .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(max(0, n_asks - 1) // BLOCK_ROWS + 1)).cast("int"))
-             .withColumn("block", F.explode(_parts(n_rows)))
-             .select(F.col("id").alias("query_id"), F.col("vector").alias("query"), "at_least", "block", "part"))
+    asked = (asks.join(worst, "id", "left").select(
+        F.col("id").alias("query_id"), F.col("vector").alias("query"),
+        F.coalesce("at_least", F.lit(float("-inf"))).alias("at_least"),
+        F.pmod(F.xxhash64("id"), F.lit(max(0, n_asks - 1) // BLOCK_ROWS + 1)).cast("int").alias("part")))
+    blocks = _in_curve_order(placed)
+    outlines = (blocks.groupBy("block").applyInPandas(_outline, "block int, centre binary, radius double")
+                .withColumn("chunk", F.floor(F.col("block") / OUTLINES).cast("int")).withColumn("part", F.explode(_parts(n_asks))))
+    reached = checkpointed(
+        asked.withColumn("chunk", F.explode(_parts(n_rows, BLOCK_ROWS * OUTLINES))).groupBy("chunk", "part")
+        .cogroup(outlines.groupBy("chunk", "part")).applyInPandas(_within_reach, "query_id long, block int, part int"))
+    asked = asked.join(reached.select("query_id", "block"), "query_id")
+    blocks = blocks.join(reached.select("block", "part").distinct(), "block")
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return _search_block(left, right, wanted)

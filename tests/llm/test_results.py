@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -268,3 +269,15 @@ def test_chain_marginals_equal_enumeration():
             toxic += weight * np.array(bits)
         assert p[start:start + n] == pytest.approx(toxic / total)
         start += n
+
+
+def test_blocks_out_of_reach_are_ruled_out():
+    rng = np.random.default_rng(23)
+    centres = 10 * np.eye(6)
+    blocks = [c + 0.1 * rng.standard_normal((50, 6)) for c in centres]
+    outlines = pd.concat([neighbours._outline(pd.DataFrame({"block": k, "vector": [v.tobytes() for v in b]}))
+                          for k, b in enumerate(blocks)])
+    asks = pd.DataFrame({"query_id": range(6), "query": [c.tobytes() for c in centres], "at_least": [95.0] * 5 + [-np.inf],
+                         "part": 0})
+    found = neighbours._within_reach(asks, outlines)
+    assert list(zip(found["query_id"], found["block"])) == [(k, k) for k in range(5)] + [(5, k) for k in range(6)]
