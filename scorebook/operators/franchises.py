@@ -28,15 +28,20 @@ def franchise_map(teams: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def sided_games(games: DataFrame, teams: DataFrame, seasons: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Games with season year and both sides' raw names and franchises (nulls when unknown)."""
-    fmap = franchise_map(teams, aliases)
-    home = fmap.select(F.col("team_id").alias("home_team_id"), F.col("raw_name").alias("home_raw"),
-                       F.col("franchise").alias("home_franchise"))
-    away = fmap.select(F.col("team_id").alias("away_team_id"), F.col("raw_name").alias("away_raw"),
-                       F.col("franchise").alias("away_franchise"))
+    """Games with season year and both sides' raw names and franchises (nulls when unknown).
+
+    Games look up clubs and aliases one after the other, not a joined map of both: Spark
+    takes a join to be far larger than its sides and would shuffle all games by club,
+    most of them to the task of a club that plays often.
+    """
     years = seasons.select("season_id", F.col("year").alias("season_year"))
-    return (games.join(years, "season_id", "left").join(home, "home_team_id", "left")
-            .join(away, "away_team_id", "left"))
+    sided = games.join(years, "season_id", "left")
+    for side in ("home", "away"):
+        names = teams.select(F.col("team_id").alias(f"{side}_team_id"), F.col("name").alias(f"{side}_raw"))
+        renamed = aliases.select(F.col("name").alias(f"{side}_raw"), F.col("franchise").alias("_alias"))
+        sided = (sided.join(names, f"{side}_team_id", "left").join(renamed, f"{side}_raw", "left")
+                 .withColumn(f"{side}_franchise", F.coalesce("_alias", f"{side}_raw")).drop("_alias"))
+    return sided
 
 
 def _side_won(home: bool):
@@ -169,10 +174,10 @@ def franchise_totals(log: DataFrame) -> DataFrame:
     return log.groupBy("franchise").agg(_count().alias("games"), F.sum("win").cast("long").alias("wins"))
 
 
-def regular_season_wins(log: DataFrame) -> DataFrame:
+def regular_season_wins(season_stats: DataFrame) -> DataFrame:
     """Regular Season wins per franchise and season (the round decides, not the season type)."""
-    rows = log.filter((F.col("round") == REGULAR_SEASON) & F.col("season_year").isNotNull())
-    return rows.groupBy("franchise", "season_year").agg(F.sum("win").cast("long").alias("wins"))
+    rows = season_stats.filter((F.col("regular_games") > 0) & F.col("season_year").isNotNull())
+    return rows.select("franchise", "season_year", F.col("regular_wins").cast("long").alias("wins"))
 
 
 def _best_season():
@@ -188,10 +193,10 @@ def best_season(season_stats: DataFrame) -> DataFrame:
                     F.col("_best.regular_wins").cast("long").alias("best_season_wins")))
 
 
-def win_rate_by_season(log: DataFrame) -> DataFrame:
+def win_rate_by_season(season_stats: DataFrame) -> DataFrame:
     """Share of games won per franchise and season, over all rounds."""
-    rows = log.filter(F.col("season_year").isNotNull())
-    return rows.groupBy("franchise", "season_year").agg(F.avg("win").cast("double").alias("win_rate"))
+    rows = season_stats.filter(F.col("season_year").isNotNull())
+    return rows.select("franchise", "season_year", (F.col("wins") / F.col("games")).cast("double").alias("win_rate"))
 
 
 def season_win_rate_per_game(log: DataFrame) -> DataFrame:
@@ -200,7 +205,7 @@ def season_win_rate_per_game(log: DataFrame) -> DataFrame:
     Aggregate-then-join rather than a window over (franchise, season): the
     aggregate is partial map-side and the join can broadcast or split skew.
     """
-    rates = win_rate_by_season(log).withColumnRenamed("win_rate", "win_percentage")
+    rates = win_rate_by_season(franchise_season_stats(log)).withColumnRenamed("win_rate", "win_percentage")
     return (log.join(rates, ["franchise", "season_year"], "left")
             .select("game_id", "franchise", "season_year", "win", "win_percentage"))
 

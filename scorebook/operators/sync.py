@@ -2,7 +2,9 @@
 
 A game is known by season year, season type, both raw club names and week (null
 equal to null). Names and seasons are matched as text, so doubled dimension rows
-do not hide a stored game.
+do not hide a stored game. Sorts and joins put a hash of the five values first: it
+differs between nearly all games, while years and season types hardly do, and so
+settles most comparisons at once.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ def newest_games(valid: DataFrame) -> DataFrame:
     row = F.struct("landed_at", "page_year", "event_pos", parse_kickoff(F.col("landed_date")).alias("date"),
                    F.col("home_points").alias("home_score"), F.col("away_points").alias("away_score"),
                    F.col("round_type").alias("round"))
-    return valid.groupBy(*IDENTITY).agg(F.max(row).alias("_row")).select(*IDENTITY, "_row.*")
+    return (valid.groupBy(F.xxhash64(*IDENTITY).alias("_hash"), *IDENTITY).agg(F.max(row).alias("_row"))
+            .select(*IDENTITY, "_row.*"))
 
 
 def identified(games: DataFrame, teams: DataFrame, seasons: DataFrame) -> DataFrame:
@@ -36,7 +39,8 @@ def identified(games: DataFrame, teams: DataFrame, seasons: DataFrame) -> DataFr
 
 def _same_game(feed: DataFrame, stored: DataFrame) -> Column:
     """Join condition between ``feed``, whose columns start with an underscore, and ``stored``."""
-    known = reduce(Column.__and__, [feed[f"_{c}"] == stored[c] for c in IDENTITY if c != "week"])
+    alike = F.xxhash64(*[feed[f"_{c}"] for c in IDENTITY]) == F.xxhash64(*[stored[c] for c in IDENTITY])
+    known = reduce(Column.__and__, [feed[f"_{c}"] == stored[c] for c in IDENTITY if c != "week"], alike)
     return known & feed["_week"].eqNullSafe(stored["week"])
 
 
@@ -56,6 +60,8 @@ def missing_games(stored: DataFrame, newest: DataFrame, teams: DataFrame, season
     """Feed games that no stored row matches, with keys and fresh ids in feed order."""
     feed = newest.select(*[F.col(c).alias(f"_{c}") for c in newest.columns])
     fresh = feed.join(stored, _same_game(feed, stored), "left_anti").toDF(*newest.columns)
+    # numbering reads its rows twice, first to find the bounds of its partitions
+    fresh = fresh.checkpoint()
     names = team_keys(teams)
     keyed = (fresh.join(season_keys(seasons).withColumnRenamed("type", "season_type"), ["year", "season_type"])
              .join(names.toDF("home_team", "home_team_id"), "home_team")

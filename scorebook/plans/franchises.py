@@ -36,7 +36,7 @@ def franchise_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regular_season_wins(spark: SparkSession, root: str) -> DataFrame:
-    return ops.regular_season_wins(_log(spark, root))
+    return ops.regular_season_wins(ops.franchise_season_stats(_log(spark, root)))
 
 
 def best_season(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +83,7 @@ def club_lineages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def win_rate_by_season(spark: SparkSession, root: str) -> DataFrame:
-    return ops.win_rate_by_season(_log(spark, root))
+    return ops.win_rate_by_season(ops.franchise_season_stats(_log(spark, root)))
 
 
 def season_win_rate_per_game(spark: SparkSession, root: str) -> DataFrame:
@@ -136,12 +136,12 @@ class TeamProfile:
 def team_profile_report(spark: SparkSession, root: str, franchise: str | None = None) -> TeamProfile:
     """Profile rows plus the two per-season series behind the team charts."""
     games, teams, seasons, aliases = _dims(spark, root)
-    log = ops.franchise_game_log(games, teams, seasons, aliases)
-    wins, rates = ops.regular_season_wins(log), ops.win_rate_by_season(log)
+    stats = ops.franchise_season_stats(ops.franchise_game_log(games, teams, seasons, aliases))
+    wins, rates = ops.regular_season_wins(stats), ops.win_rate_by_season(stats)
     if franchise is not None:
         wins = wins.filter(wins.franchise == franchise)
         rates = rates.filter(rates.franchise == franchise)
-    return TeamProfile(ops.team_profile(ops.franchise_season_stats(log), teams, aliases, franchise), wins, rates)
+    return TeamProfile(ops.team_profile(stats, teams, aliases, franchise), wins, rates)
 
 
 def team_profile(spark: SparkSession, root: str, franchise: str | None = None) -> DataFrame:

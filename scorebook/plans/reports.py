@@ -37,13 +37,17 @@ def refresh_reports(spark: SparkSession, root: str, seasons: Iterable[int] | Non
     games, teams, known_seasons = (read_table(spark, folder, name) for name in ("games", "teams", "seasons"))
     aliases = read_table(spark, root, "team_aliases")
 
-    frequency = scorelines.scoreline_frequency(games)
+    # both pages read stored counts, so that the games are gone through once for each
+    write_table(scorelines.scoreline_frequency(games), folder, "scoreline_frequency")
+    frequency = spark.read.parquet(table_path(folder, "scoreline_frequency"))
     write_table(scorelines.scoreline_report(read_table(spark, root, "scoreline_requests"), frequency), folder, "scoreline_report")
     write_table(scorelines.top_scorelines(frequency), folder, "top_scorelines")
     log = franchises.franchise_game_log(games, teams, known_seasons, aliases)
-    write_table(franchises.team_profile(franchises.franchise_season_stats(log), teams, aliases), folder, "team_profile")
-    write_table(franchises.regular_season_wins(log), folder, "regular_season_wins")
-    write_table(franchises.win_rate_by_season(log), folder, "win_rate_by_season")
+    write_table(franchises.franchise_season_stats(log), folder, "franchise_season_stats")
+    stats = spark.read.parquet(table_path(folder, "franchise_season_stats"))
+    write_table(franchises.team_profile(stats, teams, aliases), folder, "team_profile")
+    write_table(franchises.regular_season_wins(stats), folder, "regular_season_wins")
+    write_table(franchises.win_rate_by_season(stats), folder, "win_rate_by_season")
 
     editions = read_if_written(spark, f"{path}/published", PUBLISHED)
     number = 1 if editions is None else editions.agg(F.max("number")).first()[0] + 1

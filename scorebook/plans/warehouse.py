@@ -90,10 +90,13 @@ def sync_warehouse(spark: SparkSession, root: str, seasons: Iterable[int] | None
     write_table(known_seasons.unionByName(load_ops.new_seasons(newest, known_seasons)), target, "seasons")
 
     named = sync.identified(games, teams, known_seasons)
-    kept = sync.corrected_games(named, newest)
+    write_table(sync.corrected_games(named, newest), target, "compared_games")
+    kept = spark.read.parquet(table_path(target, "compared_games"))
     added = sync.missing_games(named, newest, read_table(spark, target, "teams"), read_table(spark, target, "seasons"),
                                load_ops.max_id(games, "game_id") + 1)
-    write_table(kept.select(*games.columns).unionByName(added.select(*games.columns)), target, "games")
+    # numbering leaves many small parts; as files they would be dealt out unevenly to the tasks that read the games
+    evenly = added.select(*games.columns).hint("rebalance")
+    write_table(kept.select(*games.columns).unionByName(evenly), target, "games")
     columns = ["action", "game_id", F.col("year").alias("season_year"), "season_type", "home_team", "away_team",
                "week", "home_score", "away_score", "date", "round"]
     changes = (kept.filter("changed").withColumn("action", F.lit("updated")).select(*columns)
